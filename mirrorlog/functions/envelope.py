@@ -111,7 +111,7 @@ def is_table_topic(topic: Column | str = "topic") -> Column:
 def decode_messages(raw: DataFrame) -> DataFrame:
     """Parse each raw message into flat event columns.
 
-    Keeps every input row (no deduplication, no filtering) and adds:
+    Keeps every input row and column (no deduplication, no filtering) and adds:
     ``op, ts_ms, source_ts_ms, server, db, schema_name, table_name,
     commit_lsn, change_lsn, event_serial_no, snapshot, before, after,
     has_source, is_tombstone, is_valid``. ``is_valid`` holds when the content
@@ -119,9 +119,8 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     """
     payload = F.from_json(F.col("record_content"), ENVELOPE).getField("payload")
     source = payload.getField("source")
-    cols = [F.col(c) for c in raw.columns if c in RAW_COLUMNS]
     return raw.select(
-        *cols,
+        *[F.col(c) for c in raw.columns],
         payload.getField("op").alias("op"),
         payload.getField("ts_ms").alias("ts_ms"),
         source.getField("ts_ms").alias("source_ts_ms"),

@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (in rows) shipped whole to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a lookup side for broadcast only after checking its size.
+
+    Counting a lookup (a catalog, a route table) is cheap; when it is larger
+    than ``limit_rows`` the frame is returned unmarked and the join shuffles
+    both sides as usual.
+    """
+    n = df.limit(limit_rows + 1).count()
+    return F.broadcast(df) if n <= limit_rows else df
