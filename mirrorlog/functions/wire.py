@@ -45,12 +45,12 @@ def days_from_date(d: Column | str) -> Column:
 def ntz_from_micros(raw: Column | str) -> Column:
     """Microseconds since the epoch read as a wall-clock timestamp without zone."""
     micros = _c(raw).try_cast("bigint")
-    return F.call_function("timestampadd", F.lit("MICROSECOND"), micros, F.expr(_EPOCH_NTZ))
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
 
 
 def micros_from_ntz(ts: Column | str) -> Column:
     """A timestamp without zone as microseconds since the epoch."""
-    return F.call_function("timestampdiff", F.lit("MICROSECOND"), F.expr(_EPOCH_NTZ), _c(ts))
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _c(ts))
 
 
 def instant_from_iso(raw: Column | str) -> Column:
@@ -60,7 +60,7 @@ def instant_from_iso(raw: Column | str) -> Column:
 
 def iso_utc_from_instant(ts: Column | str) -> Column:
     """An instant as ISO-8601 UTC text, whatever the session time zone."""
-    wall = F.call_function("timestampadd", F.lit("MICROSECOND"), F.unix_micros(_c(ts)), F.expr(_EPOCH_NTZ))
+    wall = F.timestamp_add("MICROSECOND", F.unix_micros(_c(ts)), F.expr(_EPOCH_NTZ))
     return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
 
 
