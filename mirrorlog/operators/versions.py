@@ -1,0 +1,58 @@
+"""Retry-safe table versions for targets rewritten by micro-batches.
+
+A streaming merge may run a micro-batch twice (a failure after the write,
+before the checkpoint commit). Each batch therefore reads the newest complete
+version written by an earlier batch and writes its result as a new version
+named by its batch id; a replayed batch overwrites its own version and
+never applies its changes twice. A version is complete when Spark's
+``_SUCCESS`` marker is present. Paths go through Hadoop's file system API,
+so any store the cluster mounts (HDFS, object stores) works.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+PREFIX = "v="
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{PREFIX}{version:012d}"
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` that finished writing, ascending."""
+    fs, path, jvm = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(PREFIX):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name[len(PREFIX):]))
+    return sorted(out)
+
+
+def latest_before(spark: SparkSession, root: str, version: int | None = None) -> int | None:
+    """The newest complete version older than ``version`` (or the newest)."""
+    vs = [v for v in complete_versions(spark, root) if version is None or v < version]
+    return vs[-1] if vs else None
+
+
+def read_latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    v = latest_before(spark, root, before)
+    return None if v is None else spark.read.parquet(version_path(root, v))
+
+
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    path = version_path(root, version)
+    df.write.mode("overwrite").parquet(path)
+    return path
