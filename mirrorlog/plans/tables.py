@@ -14,7 +14,7 @@ from mirrorlog.operators import apply
 from mirrorlog.operators.landing import land_batch, read_landing
 from mirrorlog.operators.schemas import evolve_spec
 from mirrorlog.operators.sinks import run_folder, write_table
-from mirrorlog.plans.common import all_specs, catalog, table_events
+from mirrorlog.plans.common import CAPTURE_ORDER_SQL, COMMIT_ORDER_SQL, VALID_EVENTS_SQL, all_specs, catalog, table_events
 from mirrorlog.plans.replicas import set_aside
 from mirrorlog.sources.feed import read_feed
 
@@ -93,3 +93,52 @@ def replicate_all(spark: SparkSession, data_dir: str) -> DataFrame:
         return write_table(target, base, spec.names)
 
     return summarize(spark, specs, replicate)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CAPTURED = VALID_EVENTS_SQL + """
+, captured AS (
+  SELECT DISTINCT server, database_name, schema_name, table_name FROM table_defs
+  WHERE lower(server || '.' || database_name || '.' || schema_name || '.' || table_name)
+        IN (SELECT DISTINCT lower(topic) FROM feed_messages))
+, keys AS (SELECT database_name, schema_name, table_name, min(column_name) AS key_name FROM table_defs WHERE is_key GROUP BY ALL)
+, kev AS (
+  SELECT ev.*, c.database_name AS d, c.schema_name AS s, c.table_name AS t,
+         TRY_CAST(coalesce(json_extract_string(before_img, '$."' || k.key_name || '"'),
+                           json_extract_string(after_img, '$."' || k.key_name || '"')) AS BIGINT) AS kv,
+         list_sort(list_filter(list_transform(json_keys(after_img), lambda f: CASE WHEN json_type(after_img, '$."' || f || '"') = 'NULL'
+           THEN NULL ELSE f || '=' || json_extract(after_img, '$."' || f || '"')::VARCHAR END), lambda x: x IS NOT NULL)) AS img
+  FROM ev JOIN captured c ON lower(ev.topic) = lower(c.server || '.' || c.database_name || '.' || c.schema_name || '.' || c.table_name)
+          JOIN keys k ON k.database_name = c.database_name AND k.schema_name = c.schema_name AND k.table_name = c.table_name)
+"""
+
+RESYNC_ALL_SQL = _CAPTURED + f"""
+, latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY d, s, t, kv ORDER BY {COMMIT_ORDER_SQL}) AS rn
+                            FROM kev WHERE kv IS NOT NULL) WHERE rn = 1 AND op <> 'd')
+, agg AS (SELECT d, s, t, count(*) AS n, sum(kv) AS ks FROM latest GROUP BY ALL)
+SELECT c.database_name AS database, c.schema_name, c.table_name,
+  CASE WHEN k.key_name IS NULL THEN 'no_key' ELSE 'ok' END AS status,
+  CASE WHEN k.key_name IS NOT NULL THEN coalesce(agg.n, 0) END AS rows,
+  CASE WHEN k.key_name IS NOT NULL THEN agg.ks END AS key_sum
+FROM captured c
+LEFT JOIN keys k ON k.database_name = c.database_name AND k.schema_name = c.schema_name AND k.table_name = c.table_name
+LEFT JOIN agg ON agg.d = c.database_name AND agg.s = c.schema_name AND agg.t = c.table_name
+"""
+
+REPLICATE_ALL_SQL = _CAPTURED + f"""
+, boot AS (SELECT DISTINCT d, s, t, kv, img FROM kev WHERE op = 'r')
+, latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY d, s, t, kv ORDER BY {CAPTURE_ORDER_SQL}) AS rn
+                            FROM kev WHERE kv IS NOT NULL AND op IN ('c', 'u', 'd')) WHERE rn = 1)
+, result AS (
+  SELECT d, s, t, kv FROM boot b WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.d = b.d AND l.s = b.s AND l.t = b.t AND l.kv = b.kv)
+  UNION ALL SELECT d, s, t, kv FROM latest WHERE op <> 'd')
+, agg AS (SELECT d, s, t, count(*) AS n, sum(kv) AS ks FROM result GROUP BY ALL)
+SELECT c.database_name AS database, c.schema_name, c.table_name,
+  CASE WHEN k.key_name IS NULL THEN 'no_key' ELSE 'ok' END AS status,
+  CASE WHEN k.key_name IS NOT NULL THEN coalesce(agg.n, 0) END AS rows,
+  CASE WHEN k.key_name IS NOT NULL THEN agg.ks END AS key_sum
+FROM captured c
+LEFT JOIN keys k ON k.database_name = c.database_name AND k.schema_name = c.schema_name AND k.table_name = c.table_name
+LEFT JOIN agg ON agg.d = c.database_name AND agg.s = c.schema_name AND agg.t = c.table_name
+"""
