@@ -450,3 +450,30 @@ SELECT 'merge_only' AS side, * FROM (SELECT * FROM m EXCEPT ALL SELECT * FROM r)
 UNION ALL
 SELECT 'resync_only' AS side, * FROM (SELECT * FROM r EXCEPT ALL SELECT * FROM m)
 """
+
+NET_CHANGES_BETWEEN_SQL = _img_cte(_T_CUSTOMERS, _CUSTOMERS, "id") + f"""
+, bef AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {COMMIT_ORDER_SQL}) AS rn FROM img
+                         WHERE id IS NOT NULL AND commit_lsn < '0000002b:038538e4:0000') WHERE rn = 1)
+, aft AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {COMMIT_ORDER_SQL}) AS rn FROM img
+                         WHERE id IS NOT NULL AND commit_lsn <= '0000002b:070a71c8:0000') WHERE rn = 1)
+, touched AS (SELECT DISTINCT id FROM img
+              WHERE id IS NOT NULL AND commit_lsn BETWEEN '0000002b:038538e4:0000' AND '0000002b:070a71c8:0000')
+, j AS (SELECT t.id, coalesce(b.op <> 'd', false) AS was, coalesce(a.op <> 'd', false) AS now,
+               b.first_name AS bf, b.last_name AS bl, b.email AS be, a.first_name AS af, a.last_name AS al, a.email AS ae
+        FROM touched t LEFT JOIN bef b ON b.id = t.id LEFT JOIN aft a ON a.id = t.id)
+SELECT id, CASE WHEN NOT was AND now THEN 'insert' WHEN was AND now THEN 'update' ELSE 'delete' END AS net_op,
+  CASE WHEN was AND NOT now THEN bf ELSE af END AS first_name,
+  CASE WHEN was AND NOT now THEN bl ELSE al END AS last_name,
+  CASE WHEN was AND NOT now THEN be ELSE ae END AS email
+FROM j WHERE was OR now
+"""
+
+ORPHAN_ORDERS_SQL = f"""
+WITH o AS ({_resync_sql(_T_ORDERS, _ORDERS, "id")}),
+c AS ({_resync_sql(_T_CUSTOMERS, _CUSTOMERS, "id")}),
+p AS ({_resync_sql(_T_PRODUCTS, _PRODUCTS, "id")})
+SELECT o.id, o.purchaser, o.product_id,
+  CASE WHEN c.id IS NULL AND p.id IS NULL THEN 'both' WHEN c.id IS NULL THEN 'purchaser' ELSE 'product_id' END AS missing
+FROM o LEFT JOIN c ON c.id = o.purchaser LEFT JOIN p ON p.id = o.product_id
+WHERE c.id IS NULL OR p.id IS NULL
+"""

@@ -26,6 +26,8 @@ CASES = [
     ("resync_products", R.RESYNC_PRODUCTS_SQL),
     ("merge_stock", R.MERGE_STOCK_SQL),
     ("resync_stock", R.RESYNC_STOCK_SQL),
+    ("net_changes_between", R.NET_CHANGES_BETWEEN_SQL),
+    ("orphan_orders", R.ORPHAN_ORDERS_SQL),
 ]
 
 
