@@ -27,6 +27,33 @@ def all_specs(spark: SparkSession, data_dir: str) -> dict[tuple[str, str, str],
     return table_specs(catalog(spark, data_dir))
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread a raw scan over the cluster before JSON is parsed, when its
+    input is a few large files.
+
+    Parsing is the costly step of every job. A landing written by many tasks
+    scans in parallel as it is; a feed stored as a handful of big files (or
+    one row group) would be parsed by a handful of tasks. Only then are the
+    rows redistributed round-robin over the default parallelism.
+    """
+    parallelism = raw.sparkSession.sparkContext.defaultParallelism
+    if len(raw.inputFiles()) < parallelism:
+        return raw.repartition(parallelism)
+    return raw
+
+
+def raw_messages(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+    """Raw messages of the feed, optionally of one topic, ready to parse.
+
+    The topic filter is applied to the raw column, so it reaches the Parquet
+    scan before any JSON is parsed.
+    """
+    raw = read_feed(spark, data_dir)
+    if topic is not None:
+        raw = raw.filter(F.col("topic") == F.lit(topic))
+    return spread(raw)
+
+
 def events_of(raw: DataFrame, topic: str | None = None, distinct: bool = True) -> DataFrame:
     """Valid decoded events, optionally of one topic.
 
@@ -35,7 +62,7 @@ def events_of(raw: DataFrame, topic: str | None = None, distinct: bool = True) -
     """
     if topic is not None:
         raw = raw.filter(F.col("topic") == F.lit(topic))
-    events = decode_messages(raw).filter(F.col("is_valid"))
+    events = decode_messages(spread(raw)).filter(F.col("is_valid"))
     return distinct_messages(events) if distinct else events
 
 

@@ -28,7 +28,7 @@ from mirrorlog.operators.keys import keyed_events
 from mirrorlog.plans.common import CAPTURE_ORDER_SQL as _CAPTURE
 from mirrorlog.plans.common import COMMIT_ORDER_SQL as _COMMIT
 from mirrorlog.plans.common import VALID_EVENTS_SQL as _V
-from mirrorlog.plans.common import all_events, catalog, events_of
+from mirrorlog.plans.common import all_events, catalog, events_of, raw_messages, spread
 from mirrorlog.sources.feed import from_offset, read_feed
 
 def parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     it is a JSON object whose payload has a known operation and a source.
     """
     raw = read_feed(spark, data_dir).filter(F.col("record_content").isNotNull() & is_table_topic("topic"))
-    d = decode_messages(raw)
+    d = decode_messages(spread(raw))
     ok = F.col("is_valid") & F.col("has_source")
     decoded = {
         "op": F.col("op"),
@@ -67,7 +67,7 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     first reason that applies: ``unrouted``, ``malformed`` or ``no_key``.
     Every column of the message is kept unchanged."""
     defs = catalog(spark, data_dir)
-    raw = read_feed(spark, data_dir).filter(F.col("record_content").isNotNull())
+    raw = spread(read_feed(spark, data_dir).filter(F.col("record_content").isNotNull()))
     msgs = raw.dropDuplicates(["topic", "partition", "offset"])
     routed = routing.route(msgs, defs)
     decoded = decode_messages(routed.select(*msgs.columns, "routed", "_topic_db", "_topic_schema", "_topic_table"))
@@ -460,7 +460,7 @@ def key_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tombstones_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: delete events and the tombstone messages following them."""
-    msgs = distinct_messages(decode_messages(read_feed(spark, data_dir)).select("topic", "partition", "offset", "op",
+    msgs = distinct_messages(decode_messages(raw_messages(spark, data_dir)).select("topic", "partition", "offset", "op",
                                                                                 "is_valid", "is_tombstone"))
     agg = msgs.groupBy("topic").agg(
         F.count_if(F.col("is_valid") & (F.col("op") == "d")).alias("n_deletes"),
@@ -611,6 +611,24 @@ def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.groupBy(F.col("db").alias("database"), "table_name", "op").agg(F.count("*").alias("n_events"))
 
 
+def key_changing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates whose new image carries a different key than the old one.
+
+    A replica files such an update under the old key (the key comes from the
+    old image first), so the source's new key never appears in the target.
+    One row per distinct change of a single-key table.
+    """
+    ev = keyed_events(all_events(spark, data_dir, distinct=False), catalog(spark, data_dir)).filter(F.col("op") == "u")
+    old = F.col("before")[F.col("key_name")].try_cast("bigint")
+    new = F.col("after")[F.col("key_name")].try_cast("bigint")
+    rows = ev.select(*CHANGE_ID, old.alias("old_key"), new.alias("new_key")).filter(
+        F.col("old_key").isNotNull() & F.col("new_key").isNotNull() & (F.col("old_key") != F.col("new_key"))
+    )
+    return rows.dropDuplicates(list(CHANGE_ID)).select(
+        F.col("db").alias("database"), "table_name", "commit_lsn", "change_lsn", "old_key", "new_key"
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 #
 # Plain statements of what the reports above return, over the same tables
@@ -622,7 +640,7 @@ _KEYED = """
   SELECT lower(database_name) AS kdb, lower(schema_name) AS ks, lower(table_name) AS kt, min(column_name) AS key_name
   FROM table_defs WHERE is_key GROUP BY ALL HAVING count(DISTINCT column_name) = 1)
 , kev AS (
-  SELECT ev.*, TRY_CAST(coalesce(json_extract_string(before_img, '$."' || key_name || '"'),
+  SELECT ev.*, key_name, TRY_CAST(coalesce(json_extract_string(before_img, '$."' || key_name || '"'),
                                  json_extract_string(after_img, '$."' || key_name || '"')) AS BIGINT) AS key_value
   FROM ev JOIN keys ON lower(ev.db) = kdb AND lower(ev.schema_name) = ks AND lower(ev.table_name) = kt)
 """
@@ -979,3 +997,10 @@ FROM t
 """
 
 EVENT_COUNTS_SQL = _V + """SELECT db AS database, table_name, op, count(*) AS n_events FROM ev GROUP BY ALL"""
+
+KEY_CHANGING_UPDATES_SQL = _V + _KEYED + """
+SELECT DISTINCT db AS database, table_name, commit_lsn, change_lsn,
+  TRY_CAST(json_extract_string(before_img, '$."' || key_name || '"') AS BIGINT) AS old_key,
+  TRY_CAST(json_extract_string(after_img, '$."' || key_name || '"') AS BIGINT) AS new_key
+FROM kev WHERE op = 'u' AND old_key IS NOT NULL AND new_key IS NOT NULL AND old_key <> new_key
+"""

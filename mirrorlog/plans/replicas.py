@@ -24,6 +24,7 @@ from mirrorlog.plans.common import (
     COMMIT_ORDER_SQL,
     VALID_EVENTS_SQL,
     change_events,
+    raw_messages,
     spec_of,
     table_events,
 )
@@ -36,15 +37,33 @@ SHOP_EU = "shopdb_eu"
 # ---------------------------------------------------------------- helpers
 
 
-def set_aside(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Messages of a table's topic that a merge cannot apply, with a reason:
-    ``malformed`` (not a decodable change event) or ``null_key``."""
-    raw = read_feed(spark, data_dir).filter(F.col("topic") == F.lit(spec.topic))
-    decoded = decode_messages(raw).filter(~F.col("is_tombstone"))
+def decoded_topic(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Every message of a table's topic decoded once: ids, times, positions,
+    both images and validity, without the raw content."""
+    raw = raw_messages(spark, data_dir, spec.topic)
+    return decode_messages(raw).select(
+        "topic", "partition", "offset", "create_time", "op", "ts_ms", "source_ts_ms", "commit_lsn", "change_lsn",
+        "event_serial_no", "before", "after", "is_valid", "is_tombstone",
+    )
+
+
+def set_aside(spark: SparkSession, data_dir: str, spec: TableSpec, decoded: DataFrame | None = None) -> DataFrame:
+    """Messages of a table's topic that a merge cannot apply, unchanged, with
+    a reason: ``malformed`` (not a decodable change event) or ``null_key``.
+
+    Reasons come from the decoded messages; the raw messages are then picked
+    by id, so the JSON is not parsed a second time.
+    """
+    decoded = decoded if decoded is not None else decoded_topic(spark, data_dir, spec)
+    ids = ["topic", "partition", "offset"]
     key = key_column(spec)
     reason = F.when(~F.col("is_valid"), F.lit("malformed")).when(key.isNull(), F.lit("null_key"))
-    out = decoded.select("topic", "partition", "offset", "create_time", "key", "record_content", reason.alias("reason"))
-    return out.filter(F.col("reason").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
+    reasons = (
+        decoded.filter(~F.col("is_tombstone")).select(*ids, reason.alias("reason"))
+        .filter(F.col("reason").isNotNull()).dropDuplicates(ids)
+    )
+    raw = read_feed(spark, data_dir).filter(F.col("topic") == F.lit(spec.topic)).dropDuplicates(ids)
+    return raw.join(reasons, ids, "inner")
 
 
 def publish(spark: SparkSession, job: str, table: DataFrame, spec: TableSpec, aside: DataFrame | None = None,
@@ -70,6 +89,18 @@ def _resync(spark, data_dir, spec):
     return apply.resync(table_events(spark, data_dir, spec, distinct=False), spec)
 
 
+def publish_merge(spark: SparkSession, data_dir: str, spec: TableSpec, job: str) -> DataFrame:
+    """Bootstrap plus one batch of all changes, written with its set-aside
+    messages. The topic is decoded once and kept for the three uses."""
+    decoded = decoded_topic(spark, data_dir, spec).persist()
+    try:
+        valid = decoded.filter(F.col("is_valid"))
+        target = apply.merge_changes(apply.bootstrap(valid, spec), valid, spec)
+        return publish(spark, job, target, spec, set_aside(spark, data_dir, spec, decoded))
+    finally:
+        decoded.unpersist()
+
+
 # ---------------------------------------------------------------- shopdb customers
 
 
@@ -82,7 +113,7 @@ def bootstrap_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """shopdb customers: bootstrap plus every change of the topic as one batch."""
     spec = spec_of(spark, data_dir, SHOP, "customers")
-    return publish(spark, "merge_customers", _merge(spark, data_dir, spec), spec, set_aside(spark, data_dir, spec))
+    return publish_merge(spark, data_dir, spec, "merge_customers")
 
 
 def resync_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +181,7 @@ def merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of shopdb orders: bootstrap from snapshot rows, then every
     change of the topic applied as one batch."""
     spec = spec_of(spark, data_dir, SHOP, "orders")
-    return publish(spark, "merge_orders", _merge(spark, data_dir, spec), spec, set_aside(spark, data_dir, spec))
+    return publish_merge(spark, data_dir, spec, "merge_orders")
 
 
 def state_as_of(spark: SparkSession, data_dir: str, as_of_ms: int = 1773532800000) -> DataFrame:
@@ -264,7 +295,7 @@ def bootstrap_orders_eu(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_orders_eu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed shopdb_eu orders: bootstrap plus all changes as one batch."""
     spec = spec_of(spark, data_dir, SHOP_EU, "orders")
-    return publish(spark, "merge_orders_eu", _merge(spark, data_dir, spec), spec, set_aside(spark, data_dir, spec))
+    return publish_merge(spark, data_dir, spec, "merge_orders_eu")
 
 
 def resync_orders_eu(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +316,7 @@ def products_spec(spark: SparkSession, data_dir: str) -> TableSpec:
 def merge_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """shopdb products through a schema change and a second snapshot."""
     spec = products_spec(spark, data_dir)
-    return publish(spark, "merge_products", _merge(spark, data_dir, spec), spec, set_aside(spark, data_dir, spec))
+    return publish_merge(spark, data_dir, spec, "merge_products")
 
 
 def resync_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +333,7 @@ def merge_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     messages. The newest-per-key aggregate is partial before the shuffle, so
     the hot key is reduced within each map task."""
     spec = spec_of(spark, data_dir, SHOP, "products_on_hand")
-    return publish(spark, "merge_stock", _merge(spark, data_dir, spec), spec, set_aside(spark, data_dir, spec))
+    return publish_merge(spark, data_dir, spec, "merge_stock")
 
 
 def resync_stock(spark: SparkSession, data_dir: str) -> DataFrame:

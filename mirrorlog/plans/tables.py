@@ -85,12 +85,16 @@ def replicate_all(spark: SparkSession, data_dir: str) -> DataFrame:
             & (F.lower("landing_table") == spec.landing_table.lower())
             & (F.lower("topic") == spec.topic.lower())
         )
-        events = decode_messages(landed).filter(F.col("is_valid"))
-        spec = evolve_spec(spec, events)
-        target = apply.merge_changes(apply.bootstrap(events, spec), events, spec)
-        base = f"{folder}/{spec.database}.{spec.schema}.{spec.table}"
-        set_aside(spark, data_dir, spec).write.mode("overwrite").parquet(f"{base}_set_aside")
-        return write_table(target, base, spec.names)
+        spec = evolve_spec(spec, landed.filter(F.col("record_content").isNotNull()))
+        decoded = decode_messages(landed).drop("record_content").persist()
+        try:
+            events = decoded.filter(F.col("is_valid"))
+            target = apply.merge_changes(apply.bootstrap(events, spec), events, spec)
+            base = f"{folder}/{spec.database}.{spec.schema}.{spec.table}"
+            set_aside(spark, data_dir, spec, decoded).write.mode("overwrite").parquet(f"{base}_set_aside")
+            return write_table(target, base, spec.names)
+        finally:
+            decoded.unpersist()
 
     return summarize(spark, specs, replicate)
 

@@ -47,6 +47,7 @@ CASES = [
     ("ddl_changes", FR.DDL_CHANGES_SQL),
     ("type_mapping", FR.TYPE_MAPPING_SQL),
     ("event_counts", FR.EVENT_COUNTS_SQL),
+    ("key_changing_updates", FR.KEY_CHANGING_UPDATES_SQL),
 ]
 
 
