@@ -169,15 +169,17 @@ def merge_guarded(state: DataFrame, events: DataFrame, spec: TableSpec) -> DataF
 
 
 def merge_guarded_states(state: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
-    """Combine two guarded states key by key, keeping the newer position."""
+    """Combine guarded states key by key, keeping the newer position.
+
+    The union of both sides reduced by ``max(struct(position, ...))`` per key:
+    one aggregation, partial before its shuffle, and commutative and
+    associative, so states can be combined in any order or all at once.
+    """
     keys = list(spec.require_key())
     cols = [POSITION, DELETED, *[c for c in spec.names if c not in keys]]
-    s = state.select(*keys, F.struct(*cols).alias("_s"))
-    b = incoming.select(*keys, F.struct(*cols).alias("_b"))
-    joined = s.join(b, on=keys, how="full_outer")
-    take_batch = F.col("_s").isNull() | (F.col("_b").isNotNull() & (F.col(f"_b.{POSITION}") > F.col(f"_s.{POSITION}")))
-    pick = F.when(take_batch, F.col("_b")).otherwise(F.col("_s"))
-    return joined.select(*keys, pick.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    both = state.select(*keys, *cols).unionByName(incoming.select(*keys, *cols))
+    newest = F.max(F.struct(*[F.col(c) for c in cols])).alias("_r")
+    return both.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def visible(state: DataFrame, spec: TableSpec) -> DataFrame:

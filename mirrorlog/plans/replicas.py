@@ -138,14 +138,21 @@ def latest_per_key_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows where the merged and the rebuilt shopdb customers disagree (multiset difference)."""
+    """Rows where the merged and the rebuilt shopdb customers disagree
+    (multiset difference). The topic is decoded once for both sides."""
     spec = spec_of(spark, data_dir, SHOP, "customers")
-    merged = _merge(spark, data_dir, spec).select(*spec.names)
-    rebuilt = _resync(spark, data_dir, spec).select(*spec.names)
-    return (
-        merged.exceptAll(rebuilt).select(F.lit("merge_only").alias("side"), *spec.names)
-        .unionByName(rebuilt.exceptAll(merged).select(F.lit("resync_only").alias("side"), *spec.names))
-    )
+    decoded = decoded_topic(spark, data_dir, spec).persist()
+    try:
+        events = decoded.filter(F.col("is_valid"))
+        merged = apply.merge_changes(apply.bootstrap(events, spec), events, spec).select(*spec.names)
+        rebuilt = apply.resync(events, spec).select(*spec.names)
+        diff = (
+            merged.exceptAll(rebuilt).select(F.lit("merge_only").alias("side"), *spec.names)
+            .unionByName(rebuilt.exceptAll(merged).select(F.lit("resync_only").alias("side"), *spec.names))
+        )
+        return cut_lineage(diff)
+    finally:
+        decoded.unpersist()
 
 
 def net_changes_between(spark: SparkSession, data_dir: str, lo: str = "0000002b:038538e4:0000",
@@ -228,29 +235,40 @@ def replay_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply.apply_latest(target, latest, spec)
 
 
-def replay_guarded(spark: SparkSession, spec: TableSpec, events: DataFrame, day_order: str = "desc",
-                   cut_every: int = 8) -> DataFrame:
-    """Apply a table's daily batches to guarded state, one batch at a time.
-
-    Starts from the guarded bootstrap (snapshot rows with their positions).
-    Every batch is first reduced to its newest event per key, all batches in
-    one aggregate over (key, day) that is written to the shared checkpoint
-    folder; the fold then joins the state with one small batch at a time, in
-    ``day_order``, and cuts the lineage every ``cut_every`` batches so the
-    plan does not grow with the number of days.
+def daily_guarded_batches(spark: SparkSession, spec: TableSpec, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(guarded bootstrap, each daily batch reduced to guarded state per key).
+
+    The daily batches (messages grouped by UTC day of create time) come from
+    one aggregate over (key, day), partial before its shuffle.
     """
     keys = list(spec.require_key())
-    state = cut_lineage(apply.guarded_state(events.filter(F.col("op") == "r"), spec))
+    boot = apply.guarded_state(events.filter(F.col("op") == "r"), spec)
     dated = change_events(events).select("*", wire.utc_day("create_time").alias("_day"))
     typed = dated.select(*apply.image_columns(spec, "after"), "op", *order_fields("commit"), "_day")
     typed, _ = apply.split_null_keys(typed, spec)
-    per_day = apply.latest_per_key(typed, [*keys, "_day"], "commit")
-    per_day = cut_lineage(per_day.select(
+    per_day = apply.latest_per_key(typed, [*keys, "_day"], "commit").select(
         *keys, "_day",
         F.struct(*[F.col(c) for c in order_fields("commit")]).alias(apply.POSITION),
         (F.col("op") == "d").alias(apply.DELETED),
         *[c for c in spec.names if c not in keys],
-    ))
+    )
+    return boot, per_day
+
+
+def replay_guarded(spark: SparkSession, spec: TableSpec, events: DataFrame, day_order: str = "desc",
+                   cut_every: int = 8) -> DataFrame:
+    """Apply a table's daily batches to guarded state one batch at a time, in
+    ``day_order``, as a scheduled guarded merge would.
+
+    Starts from the guarded bootstrap. The reduced batches are written to the
+    shared checkpoint folder once; the lineage of the state is cut every
+    ``cut_every`` batches so the plan does not grow with the number of days.
+    This runs one Spark job per day; ``replay_reverse_guarded`` computes the
+    same state in one aggregate.
+    """
+    boot, per_day = daily_guarded_batches(spark, spec, events)
+    state = cut_lineage(boot)
+    per_day = cut_lineage(per_day)
     days = [r[0] for r in per_day.select("_day").distinct().orderBy(F.col("_day").desc() if day_order == "desc" else "_day").collect()]
     for i, day in enumerate(days, 1):
         state = apply.merge_guarded_states(state, per_day.filter(F.col("_day") == F.lit(day)).drop("_day"), spec)
@@ -260,11 +278,21 @@ def replay_guarded(spark: SparkSession, spec: TableSpec, events: DataFrame, day_
 
 
 def replay_reverse_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """shopdb orders' daily batches applied last day first, with the position
-    guard; equals the in-order result and the commit-order rebuild."""
+    """shopdb orders' daily batches applied last day first with the position
+    guard; equals the in-order result and the commit-order rebuild.
+
+    A guarded merge keeps, per key, the state with the newest commit
+    position: a maximum, commutative and associative. Applying the daily
+    batches one after another in reverse day order therefore equals combining
+    the bootstrap and every daily batch in a single aggregate, which is what
+    runs here: one job whatever the number of days, with each batch first
+    reduced to its newest event per key. ``replay_guarded`` is the batch-by-
+    batch form; the tests check that both give this table.
+    """
     spec = spec_of(spark, data_dir, SHOP, "orders")
     events = table_events(spark, data_dir, spec, distinct=False)
-    return apply.visible(replay_guarded(spark, spec, events, "desc"), spec)
+    boot, per_day = daily_guarded_batches(spark, spec, events)
+    return apply.visible(apply.merge_guarded_states(boot, per_day.drop("_day"), spec), spec)
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,8 +160,13 @@ def test_replayed_batch_changes_nothing(spark, sf0001):
 
 
 def test_guarded_fold_equals_single_merge(spark, sf0001):
+    """Day-by-day guarded batches, in either order, equal the single-aggregate
+    replay and the rebuild."""
     spec = spec_of(spark, sf0001, "shopdb", "orders")
     events = replicas.table_events(spark, sf0001, spec, distinct=False)
-    folded = apply.visible(replicas.replay_guarded(spark, spec, events, "asc", cut_every=3), spec)
     single = apply.resync(events, spec)
-    assert folded.exceptAll(single).count() == 0 and single.exceptAll(folded).count() == 0
+    combined = replicas.replay_reverse_guarded(spark, sf0001)
+    for order in ("asc", "desc"):
+        folded = apply.visible(replicas.replay_guarded(spark, spec, events, order, cut_every=3), spec)
+        assert folded.exceptAll(single).count() == 0 and single.exceptAll(folded).count() == 0
+        assert folded.exceptAll(combined).count() == 0 and combined.exceptAll(folded).count() == 0
