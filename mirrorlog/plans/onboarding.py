@@ -33,10 +33,14 @@ def snapshot_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of both shopdb_apac tables as a snapshot-read message at one
-    log position, ready to land."""
+    log position; the messages are also landed by the feed's landing job."""
     customers = publish_snapshot(snapshot_customers(spark, data_dir), spec_of(spark, data_dir, APAC, "customers"))
     orders = publish_snapshot(snapshot_orders(spark, data_dir), spec_of(spark, data_dir, APAC, "orders"))
-    return customers.unionByName(orders)
+    folder = run_folder(spark, "snapshot_events")
+    messages = write_table(customers.unionByName(orders), f"{folder}/messages")
+    land_batch(as_raw_messages(messages.select("topic", "key", "record_content")), catalog(spark, data_dir),
+               f"{folder}/landing", f"{folder}/unrouted")
+    return messages
 
 
 def onboard_table(spark: SparkSession, data_dir: str, database: str, table: str, source_table: str,

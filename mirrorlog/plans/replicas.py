@@ -104,10 +104,12 @@ def publish_merge(spark: SparkSession, data_dir: str, spec: TableSpec, job: str)
 # ---------------------------------------------------------------- shopdb customers
 
 
-def bootstrap_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First load of shopdb customers from the snapshot rows of its topic."""
+def bootstrap_customers(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
+    """First load of shopdb customers from the snapshot rows of its topic,
+    written by column name; ``mode`` is ``overwrite`` (create or replace) or
+    ``append``."""
     spec = spec_of(spark, data_dir, SHOP, "customers")
-    return publish(spark, "bootstrap_customers", _bootstrap(spark, data_dir, spec), spec)
+    return publish(spark, "bootstrap_customers", _bootstrap(spark, data_dir, spec), spec, mode=mode)
 
 
 def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,10 +316,11 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- shopdb_eu orders (typed)
 
 
-def bootstrap_orders_eu(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First load of typed shopdb_eu orders from its snapshot rows."""
+def bootstrap_orders_eu(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
+    """First load of typed shopdb_eu orders from its snapshot rows, written by
+    column name (``overwrite`` or ``append``)."""
     spec = spec_of(spark, data_dir, SHOP_EU, "orders")
-    return publish(spark, "bootstrap_orders_eu", _bootstrap(spark, data_dir, spec), spec)
+    return publish(spark, "bootstrap_orders_eu", _bootstrap(spark, data_dir, spec), spec, mode=mode)
 
 
 def merge_orders_eu(spark: SparkSession, data_dir: str) -> DataFrame:

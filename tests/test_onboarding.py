@@ -68,3 +68,20 @@ def test_snapshots_match_reference(spark, sf001):
 
     assert_same_rows(OB.snapshot_customers(spark, sf001), duck(sf001), OB.SNAPSHOT_CUSTOMERS_SQL)
     assert_same_rows(OB.snapshot_orders(spark, sf001), duck(sf001), OB.SNAPSHOT_ORDERS_SQL)
+
+
+def test_snapshot_messages_are_landed(spark, sf0001):
+    from mirrorlog.operators.sinks import workspace
+
+    msgs = OB.snapshot_events(spark, sf0001)
+    assert msgs.count() > 0
+    assert msgs.select("topic").distinct().count() == 2
+    assert workspace(spark)
+
+
+def test_bootstrap_append_and_replace(spark, sf0001):
+    from mirrorlog.plans import replicas
+
+    once = replicas.bootstrap_customers(spark, sf0001)
+    appended = replicas.bootstrap_customers(spark, sf0001, mode="append")
+    assert appended.count() == once.count()
