@@ -79,9 +79,16 @@ def test_snapshot_messages_are_landed(spark, sf0001):
     assert workspace(spark)
 
 
-def test_bootstrap_append_and_replace(spark, sf0001):
+def test_bootstrap_append_and_replace(spark, sf0001, tmp_path):
+    """The first load can append to a target or replace it, by column name."""
+    from mirrorlog.operators.sinks import write_table
     from mirrorlog.plans import replicas
 
-    once = replicas.bootstrap_customers(spark, sf0001)
-    appended = replicas.bootstrap_customers(spark, sf0001, mode="append")
-    assert appended.count() == once.count()
+    spec = spec_of(spark, sf0001, "shopdb", "customers")
+    rows = replicas.bootstrap_customers(spark, sf0001)
+    n = rows.count()
+    path = str(tmp_path / "customers")
+    write_table(rows.select(*reversed(spec.names)), path, spec.names, mode="append")
+    assert write_table(rows, path, spec.names, mode="append").count() == 2 * n
+    replaced = write_table(rows, path, spec.names, mode="overwrite")
+    assert replaced.count() == n and replaced.columns == list(spec.names)
