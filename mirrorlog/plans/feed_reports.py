@@ -21,6 +21,7 @@ from mirrorlog.functions.envelope import (
     is_table_topic,
 )
 from mirrorlog.functions.order import newest_first, oldest_first, order_fields
+from mirrorlog.operators import events as ev_ops
 from mirrorlog.operators import routing
 from mirrorlog.operators.joins import broadcast_if_small
 from mirrorlog.operators.sequence import ordered_scan
@@ -110,19 +111,13 @@ def filter_tables(spark: SparkSession, data_dir: str, database: str = "shopdb",
                   exclude: tuple[str, ...] = ("dbo.products",)) -> DataFrame:
     """Events of the listed ``schema.table`` names of one database, minus an
     exclude list; names compare case-insensitively."""
-    ev = all_events(spark, data_dir)
-    name = F.lower(F.concat_ws(".", "schema_name", "table_name"))
-    keep = (
-        (F.lower("db") == database.lower())
-        & name.isin(*[i.lower() for i in include])
-        & ~name.isin(*[e.lower() for e in exclude])
-    )
-    return ev.filter(keep).select("topic", "partition", "offset", "table_name", "op")
+    kept = ev_ops.filter_tables(all_events(spark, data_dir), database, include, exclude)
+    return kept.select("topic", "partition", "offset", "table_name", "op")
 
 
 def filter_ops(spark: SparkSession, data_dir: str, ops: tuple[str, ...] = CHANGE_OPS) -> DataFrame:
     """Change events only: snapshot reads and unknown operations dropped."""
-    return all_events(spark, data_dir).filter(F.col("op").isin(*ops)).select("topic", "partition", "offset", "op")
+    return ev_ops.filter_ops(all_events(spark, data_dir), ops).select("topic", "partition", "offset", "op")
 
 
 def _customer_changes(spark, data_dir, ops):
@@ -134,7 +129,7 @@ def changes_between(spark: SparkSession, data_dir: str, lo: str = "0000002b:0385
                     hi: str = "0000002b:070a71c8:0000") -> DataFrame:
     """Changes of shopdb customers committed in an LSN range (inclusive),
     with old and new values."""
-    ch = _customer_changes(spark, data_dir, CHANGE_OPS).filter(F.col("commit_lsn").between(lo, hi))
+    ch = ev_ops.changes_between(_customer_changes(spark, data_dir, CHANGE_OPS), lo, hi)
     b, a = F.col("before"), F.col("after")
     return ch.select(
         "commit_lsn", "change_lsn", "event_serial_no", "op",
@@ -163,13 +158,8 @@ def extract_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epoch-millisecond times of each event as timestamps, with capture delay."""
-    ev = all_events(spark, data_dir)
-    return ev.select(
-        "topic", "partition", "offset",
-        wire.instant_from_millis("ts_ms").alias("capture_time"),
-        wire.instant_from_millis("source_ts_ms").alias("source_time"),
-        F.col("create_time").alias("broker_time"),
-        (F.col("ts_ms") - F.col("source_ts_ms")).alias("capture_delay_ms"),
+    return ev_ops.decode_times(all_events(spark, data_dir)).select(
+        "topic", "partition", "offset", "capture_time", "source_time", "broker_time", "capture_delay_ms"
     )
 
 
@@ -485,16 +475,7 @@ def bootstrap_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source server and database: captured tables, topics and events."""
-    ev = all_events(spark, data_dir)
-    agg = ev.groupBy(F.col("server"), F.col("db").alias("database")).agg(
-        F.array_sort(F.collect_set(F.concat_ws(".", "schema_name", "table_name"))).alias("_tables"),
-        F.countDistinct("topic").cast("int").alias("n_topics"),
-        F.count("*").alias("n_events"),
-    )
-    return agg.select(
-        "server", "database", F.array_join("_tables", ",").alias("tables"), F.size("_tables").cast("int").alias("n_tables"),
-        "n_topics", "n_events",
-    )
+    return ev_ops.capture_inventory(all_events(spark, data_dir))
 
 
 def captured_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,22 +493,13 @@ def captured_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Last log position reached per server and database."""
-    ev = all_events(spark, data_dir, distinct=False)
-    pos = F.max(F.struct("commit_lsn", "change_lsn", "event_serial_no")).alias("_p")
-    return ev.groupBy("server", F.col("db").alias("database")).agg(pos).select(
-        "server", "database", "_p.commit_lsn", "_p.change_lsn", "_p.event_serial_no"
-    )
+    """Last source log position reached per server and database."""
+    return ev_ops.source_offsets(all_events(spark, data_dir, distinct=False))
 
 
 def snapshot_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initial snapshot per server and database: position, rows, completion."""
-    ev = all_events(spark, data_dir).filter((F.col("op") == "r") & F.col("snapshot").isin("true", "last"))
-    return ev.groupBy("server", F.col("db").alias("database")).agg(
-        F.min("commit_lsn").alias("snapshot_lsn"),
-        F.count("*").alias("n_rows"),
-        F.max(F.col("snapshot") == "last").alias("completed"),
-    )
+    return ev_ops.snapshot_offsets(all_events(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
