@@ -37,9 +37,15 @@ def spread(raw: DataFrame) -> DataFrame:
     rows redistributed round-robin over the default parallelism.
     """
     parallelism = raw.sparkSession.sparkContext.defaultParallelism
-    if len(raw.inputFiles()) < parallelism:
-        return raw.repartition(parallelism)
-    return raw
+    if len(raw.inputFiles()) >= parallelism or "record_content" not in raw.columns:
+        return raw
+    spread_rows = raw.repartition(parallelism)
+    # Filters on parsed fields would otherwise be pushed below the shuffle
+    # and parse every message in the scan task. Passing the content through
+    # an expression that depends on the partition id (which Spark never
+    # moves across a shuffle) keeps the parse after it, in parallel.
+    kept = F.when(F.spark_partition_id() >= 0, F.col("record_content"))
+    return spread_rows.withColumn("record_content", kept)
 
 
 def raw_messages(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:

@@ -150,10 +150,19 @@ def project_before_image(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _keyed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct valid events of single-key tables with their key value and the
+    given columns. The key is taken before deduplication, so the row images
+    never travel through the deduplication shuffle."""
+    ev = keyed_events(all_events(spark, data_dir, distinct=False), catalog(spark, data_dir))
+    ids = ("topic", "partition", "offset")
+    extra = [c for c in dict.fromkeys(columns) if c not in ids]
+    return distinct_messages(ev.select(*ids, *extra, "key_value"))
+
+
 def extract_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key value of every event of a single-key table (old image first)."""
-    ev = keyed_events(all_events(spark, data_dir), catalog(spark, data_dir))
-    return ev.select("topic", "partition", "offset", "key_value")
+    return _keyed(spark, data_dir).select("topic", "partition", "offset", "key_value")
 
 
 def decode_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +275,7 @@ def capture_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct keys ever seen per single-key table (HyperLogLog++)."""
-    ev = keyed_events(all_events(spark, data_dir), catalog(spark, data_dir))
+    ev = _keyed(spark, data_dir, "db", "table_name")
     return ev.groupBy(F.col("db").alias("database"), "table_name").agg(
         F.count("*").alias("n_events"), F.approx_count_distinct("key_value", rsd).alias("approx_keys")
     )
@@ -278,7 +287,7 @@ def heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01) -> Da
     Counts per key are aggregated partially on the map side, so the reported
     counts are exact and a hot key is reduced within each task first.
     """
-    ev = keyed_events(all_events(spark, data_dir), catalog(spark, data_dir)).filter(F.col("op").isin(*CHANGE_OPS))
+    ev = _keyed(spark, data_dir, "db", "table_name", "op").filter(F.col("op").isin(*CHANGE_OPS))
     per_key = ev.groupBy(F.col("db").alias("database"), "table_name", "key_value").agg(F.count("*").alias("approx_count"))
     totals = ev.groupBy(F.col("db").alias("database"), "table_name").agg(F.count("*").alias("_n"))
     j = per_key.join(totals, ["database", "table_name"])
@@ -398,8 +407,7 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     flags an event whose number is below the largest number delivered
     before it.
     """
-    ev = keyed_events(all_events(spark, data_dir), catalog(spark, data_dir))
-    rows = ev.select("topic", "key_value", *order_fields("commit"))
+    rows = _keyed(spark, data_dir, *order_fields("commit")).select("topic", "key_value", *order_fields("commit"))
     positioned = ordered_scan(rows, ["topic"], oldest_first("commit")).withColumnRenamed("_seq", "_pos")
     walked = ordered_scan(
         positioned.select("topic", "key_value", "partition", "offset", F.col("_pos").cast("double").alias("_pos")),
