@@ -149,17 +149,3 @@ def image_columns(spec: TableSpec, image: str = "after", key_from_both: bool = T
         else:
             out.append(decode_value(F.col(image).getItem(c.name), c).alias(c.name))
     return out
-
-
-def cast_failures(spec: TableSpec, image: str = "after") -> Column:
-    """Names of columns whose raw value did not decode to its type, or null."""
-    checks = []
-    for c in spec.columns:
-        raw = F.col(image).getItem(c.name)
-        if c.spark_type == "string":
-            continue
-        checks.append(F.when(raw.isNotNull() & decode_value(raw, c).isNull(), F.lit(c.name)))
-    if not checks:
-        return F.lit(None).cast("string")
-    joined = F.concat_ws(",", *checks)
-    return F.when(joined != "", joined)

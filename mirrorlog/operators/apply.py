@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mirrorlog.functions.envelope import CHANGE_OPS
 from mirrorlog.functions.order import order_fields, order_struct
-from mirrorlog.functions.spec import TableSpec, image_columns, key_column
+from mirrorlog.functions.spec import TableSpec, image_columns
 
 POSITION = "_pos"
 DELETED = "_deleted"
@@ -206,8 +206,3 @@ def empty_guarded_state(spark, spec: TableSpec) -> DataFrame:
     fields += [T.StructField(POSITION, pos), T.StructField(DELETED, T.BooleanType())]
     fields += [f for f in schema.fields if f.name not in spec.keys]
     return spark.createDataFrame([], T.StructType(fields))
-
-
-def key_of(spec: TableSpec):
-    """Key expression of an event (old image first)."""
-    return key_column(spec)

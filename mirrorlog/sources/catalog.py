@@ -57,10 +57,3 @@ def table_spec(defs: DataFrame, database: str, schema: str, table: str) -> Table
         return specs[(database.lower(), schema.lower(), table.lower())]
     except KeyError:
         raise KeyError(f"no declared table {database}.{schema}.{table}") from None
-
-
-def declared_tables(defs: DataFrame) -> DataFrame:
-    """Distinct declared tables with their key column count."""
-    return defs.groupBy("server", "database_name", "schema_name", "table_name").agg(
-        F.count_if(F.col("is_key")).alias("n_keys")
-    )
