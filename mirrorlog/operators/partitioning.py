@@ -1,0 +1,44 @@
+"""Spreading raw messages over the cluster before they are parsed.
+
+Parsing the JSON envelopes is the costly step of every job. Input already
+split over many files or Kafka partitions parses in parallel as it is. Input
+that arrives as a few large files (or one large row group) would be parsed
+by a few tasks, so it is redistributed round-robin first; only then.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def spread(raw: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Redistribute rows round-robin over ``parallelism`` partitions
+    (default: the cluster's default parallelism).
+
+    Filters on parsed fields would otherwise be pushed below the shuffle and
+    parse every message in the original task. Passing the content through
+    an expression that depends on the partition id (which Spark never moves
+    across a shuffle) keeps the parse after it, in parallel.
+    """
+    n = parallelism or raw.sparkSession.sparkContext.defaultParallelism
+    out = raw.repartition(n)
+    if "record_content" in raw.columns:
+        out = out.withColumn("record_content", F.when(F.spark_partition_id() >= 0, F.col("record_content")))
+    return out
+
+
+def spread_few_files(raw: DataFrame) -> DataFrame:
+    """Spread a file scan that has fewer files than the cluster has cores."""
+    parallelism = raw.sparkSession.sparkContext.defaultParallelism
+    if len(raw.inputFiles()) >= parallelism:
+        return raw
+    return spread(raw, parallelism)
+
+
+def spread_few_partitions(batch: DataFrame) -> DataFrame:
+    """Spread a micro-batch that has fewer partitions than the cluster has cores."""
+    parallelism = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() >= parallelism:
+        return batch
+    return spread(batch, parallelism)

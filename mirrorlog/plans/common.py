@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mirrorlog.functions.envelope import CHANGE_OPS, decode_messages, distinct_messages
 from mirrorlog.functions.spec import TableSpec
+from mirrorlog.operators.partitioning import spread_few_files
 from mirrorlog.sources.catalog import table_spec, table_specs
 from mirrorlog.sources.feed import read_feed, read_table
 
@@ -28,24 +29,11 @@ def all_specs(spark: SparkSession, data_dir: str) -> dict[tuple[str, str, str],
 
 
 def spread(raw: DataFrame) -> DataFrame:
-    """Spread a raw scan over the cluster before JSON is parsed, when its
-    input is a few large files.
-
-    Parsing is the costly step of every job. A landing written by many tasks
-    scans in parallel as it is; a feed stored as a handful of big files (or
-    one row group) would be parsed by a handful of tasks. Only then are the
-    rows redistributed round-robin over the default parallelism.
-    """
-    parallelism = raw.sparkSession.sparkContext.defaultParallelism
-    if len(raw.inputFiles()) >= parallelism or "record_content" not in raw.columns:
+    """Spread a raw feed scan before parsing when it is a few large files
+    (see ``operators.partitioning``)."""
+    if "record_content" not in raw.columns:
         return raw
-    spread_rows = raw.repartition(parallelism)
-    # Filters on parsed fields would otherwise be pushed below the shuffle
-    # and parse every message in the scan task. Passing the content through
-    # an expression that depends on the partition id (which Spark never
-    # moves across a shuffle) keeps the parse after it, in parallel.
-    kept = F.when(F.spark_partition_id() >= 0, F.col("record_content"))
-    return spread_rows.withColumn("record_content", kept)
+    return spread_few_files(raw)
 
 
 def raw_messages(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
