@@ -68,6 +68,35 @@ def read_base_table(
     return type_columns(df, spec)
 
 
+def snapshot_tables(
+    spark: SparkSession,
+    specs: dict,
+    include: list[str],
+    jdbc_url: str | None = None,
+    properties: dict | None = None,
+    paths: dict[str, str] | None = None,
+    num_partitions: int = 8,
+) -> dict[str, DataFrame]:
+    """Read the selected base tables of a database, each typed per its spec.
+
+    ``include`` lists ``database.schema.table`` names (case-insensitive);
+    ``specs`` maps lower-cased (database, schema, table) to ``TableSpec`` (see
+    ``sources.catalog.table_specs``). Tables come from the database at
+    ``jdbc_url`` (``schema.table``) or from ``paths[name]``. Returns name to
+    DataFrame; nothing is read until the frames are used.
+    """
+    out = {}
+    for name in include:
+        db, schema, table = name.split(".")
+        spec = specs[(db.lower(), schema.lower(), table.lower())]
+        if jdbc_url:
+            out[name] = read_base_table(spark, spec, jdbc_url=jdbc_url, dbtable=f"{schema}.{table}",
+                                        properties=properties, num_partitions=num_partitions)
+        else:
+            out[name] = read_base_table(spark, spec, path=(paths or {})[name])
+    return out
+
+
 def type_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Select the declared columns, in declared order, cast to their types."""
     lower = {c.lower(): c for c in df.columns}

@@ -92,3 +92,14 @@ def test_bootstrap_append_and_replace(spark, sf0001, tmp_path):
     assert write_table(rows, path, spec.names, mode="append").count() == 2 * n
     replaced = write_table(rows, path, spec.names, mode="overwrite")
     assert replaced.count() == n and replaced.columns == list(spec.names)
+
+
+def test_snapshot_selected_tables(spark, sf0001):
+    from mirrorlog.plans.common import all_specs
+    from mirrorlog.sources.snapshot import snapshot_tables
+
+    names = ["shopdb_apac.dbo.customers", "shopdb_apac.dbo.orders"]
+    paths = {names[0]: os.path.join(sf0001, "src_customers.parquet"), names[1]: os.path.join(sf0001, "src_orders.parquet")}
+    tables = snapshot_tables(spark, all_specs(spark, sf0001), names, paths=paths)
+    _same(tables[names[0]], OB.snapshot_customers(spark, sf0001))
+    _same(tables[names[1]], OB.snapshot_orders(spark, sf0001))
