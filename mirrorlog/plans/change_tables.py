@@ -74,7 +74,7 @@ def ct_to_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("commit_lsn", "change_lsn", "op", "key_id", "key", "record_content")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _HEX = "lower(hex({b}))"
 _LSN = "substr(lower(hex({b})), 1, 8) || ':' || substr(lower(hex({b})), 9, 8) || ':' || substr(lower(hex({b})), 17, 4)"

@@ -78,9 +78,9 @@ def all_events(spark: SparkSession, data_dir: str, distinct: bool = True) -> Dat
     return events_of(read_feed(spark, data_dir), None, distinct)
 
 
-# Reference SQL (DuckDB) that decodes the feed independently of Spark: the
+# SQL (DuckDB) that decodes the feed independently of Spark: the
 # distinct messages and, of those, the valid events with their envelope
-# fields. Query-specific reference SQL in the plan modules starts with it.
+# fields. The expected-result SQL of each job starts with it.
 VALID_EVENTS_SQL = """
 WITH msg AS (
   SELECT topic, "partition", "offset", any_value(create_time) AS create_time, any_value("key") AS msg_key,

@@ -609,7 +609,7 @@ def key_changing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 #
 # Plain statements of what the reports above return, over the same tables
 # registered as views; the tests compare report and statement row for row.

@@ -67,7 +67,7 @@ def onboard_customers_apac(spark: SparkSession, data_dir: str) -> DataFrame:
     return onboard_table(spark, data_dir, APAC, "customers", "src_customers")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 SNAPSHOT_CUSTOMERS_SQL = """
 SELECT CAST(id AS BIGINT) AS id, first_name, last_name, email, CAST(created_at AS TIMESTAMP) AS created_at,

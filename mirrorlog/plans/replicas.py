@@ -367,7 +367,7 @@ def resync_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, "resync_stock", _resync(spark, data_dir, spec), spec)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 #
 # Each constant states in plain SQL what the job above returns, over the same
 # tables registered as views. The tests compare job and statement row for row.

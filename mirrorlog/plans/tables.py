@@ -99,7 +99,7 @@ def replicate_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(spark, specs, replicate)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _CAPTURED = VALID_EVENTS_SQL + """
 , captured AS (

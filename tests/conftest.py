@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the data folders, and a DuckDB
-comparison of a job's output with the reference statement for it."""
+comparison of a job's output with a SQL statement of its result."""
 
 from __future__ import annotations
 
@@ -96,6 +96,6 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
 def assert_same_rows(df, con, sql: str):
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql)
-    assert len(got) == len(want), f"row count {len(got)} != reference {len(want)}"
+    assert len(got) == len(want), f"row count {len(got)} != sql {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n  spark     {g}\n  reference {w}"
+        assert g == w, f"first difference:\n  spark     {g}\n  sql       {w}"

@@ -1,4 +1,4 @@
-"""Change-table jobs against reference statements, and the published
+"""Change-table jobs against SQL statements of their results, and the published
 envelopes against the decoded changes."""
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_change_table_matches_reference(spark, sf001, name, sql):
+def test_change_table_matches_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(CT, name)(spark, sf001), duck(sf001), sql)
 
 

@@ -1,4 +1,4 @@
-"""Feed reports against their reference statements."""
+"""Feed reports against SQL statements of their results."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference(spark, sf001, name, sql):
+def test_report_matches_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(FR, name)(spark, sf001), duck(sf001), sql)
 
 

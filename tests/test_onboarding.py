@@ -63,7 +63,7 @@ def test_partitioned_database_read(spark, sf0001):
     _same(df, src)
 
 
-def test_snapshots_match_reference(spark, sf001):
+def test_snapshots_match_sql(spark, sf001):
     from tests.conftest import assert_same_rows, duck
 
     assert_same_rows(OB.snapshot_customers(spark, sf001), duck(sf001), OB.SNAPSHOT_CUSTOMERS_SQL)

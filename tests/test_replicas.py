@@ -1,4 +1,4 @@
-"""Replica jobs against their reference statements, on the shared tables."""
+"""Replica jobs against SQL statements of their results, on the shared tables."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_replica_matches_reference(spark, sf001, name, sql):
+def test_replica_matches_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(R, name)(spark, sf001), duck(sf001), sql)
 
 

@@ -1,4 +1,4 @@
-"""Streams: final results against reference statements, and behaviour over
+"""Streams: final results against SQL statements of their results, and behaviour over
 a feed that arrives in several files (restarts, batching, replays)."""
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_stream_matches_reference(spark, sf001, name, sql):
+def test_stream_matches_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(streams, name)(spark, sf001), duck(sf001), sql)
 
 
@@ -41,7 +41,7 @@ def test_stream_on_odd_rows(spark, odd, name, sql):
 
 
 @pytest.mark.parametrize("name,sql", [("resync_all", tables.RESYNC_ALL_SQL), ("replicate_all", tables.REPLICATE_ALL_SQL)])
-def test_all_tables_match_reference(spark, sf001, odd, name, sql):
+def test_all_tables_match_sql(spark, sf001, odd, name, sql):
     assert_same_rows(getattr(tables, name)(spark, sf001), duck(sf001), sql)
     assert_same_rows(getattr(tables, name)(spark, odd), duck(odd), sql)
 
