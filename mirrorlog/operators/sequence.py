@@ -128,7 +128,7 @@ def _finish(carries, value: str | None, out_cols: list[str]):
                 if continues and top is not None:
                     head = segment == 0
                     prev[head] = np.fmax(prev[head], top)
-                out["_prev_max"] = prev
+                out["_prev_max"] = pd.array(prev, dtype="Float64")
                 last_vals = vals[segment == segment[-1]].to_numpy()
                 last_top = np.nanmax(last_vals) if np.isfinite(last_vals).any() else None
             last_n = int(seq[-1])

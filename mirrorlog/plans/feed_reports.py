@@ -415,7 +415,7 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
         [F.col("offset").asc()],
         value="_pos",
     )
-    late = F.col("_prev_max").isNotNull() & ~F.isnan("_prev_max") & (F.col("_prev_max") > F.col("_pos"))
+    late = F.col("_prev_max").isNotNull() & (F.col("_prev_max") > F.col("_pos"))
     return walked.groupBy("topic").agg(F.count("*").alias("n_events"), F.count_if(late).alias("late_events"))
 
 
