@@ -56,3 +56,77 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     path = version_path(root, version)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+# ---------------------------------------------------------------- bucketed versions
+#
+# For large targets a micro-batch should not rewrite every row. Rows are
+# placed in ``n`` buckets by a hash of the key; a batch rewrites only the
+# buckets its keys fall in, as ``v=<batch>/_bucket=<b>``, then commits by
+# writing ``_commits/<batch>`` listing the buckets it rewrote (an emptied
+# bucket is listed but has no folder). The table is, per bucket, the newest
+# committed version that rewrote it. A replayed batch reads only commits
+# older than itself and rewrites the same version, so it changes nothing.
+
+BUCKET = "_bucket"
+COMMITS = "_commits"
+
+
+def bucket_of(keys: list[str], buckets: int):
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _commit_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{COMMITS}/{version:012d}"
+
+
+def committed_buckets(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
+    """Bucket -> newest committed version (older than ``before``) that rewrote it."""
+    fs, path, jvm = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
+    if not fs.exists(path):
+        return {}
+    latest: dict[int, int] = {}
+    for status in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName()):
+        version = int(status.getPath().getName())
+        if before is not None and version >= before:
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        for b in (int(x) for x in text.split(",") if x):
+            latest[b] = max(latest.get(b, -1), version)
+    return latest
+
+
+def read_buckets(spark: SparkSession, root: str, schema, buckets: list[int] | None = None,
+                 before: int | None = None) -> DataFrame:
+    """The committed rows of some buckets (all when ``buckets`` is None)."""
+    fs, _, jvm = _fs(spark, root)
+    latest = committed_buckets(spark, root, before)
+    paths = []
+    for b, v in sorted(latest.items()):
+        if buckets is not None and b not in buckets:
+            continue
+        p = f"{version_path(root, v)}/{BUCKET}={b}"
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(p)):
+            paths.append(p)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_buckets(df: DataFrame, root: str, version: int, touched: list[int]) -> None:
+    """Write the new rows of the touched buckets (``df`` carries ``_bucket``)
+    and commit the version."""
+    spark = df.sparkSession
+    df.write.mode("overwrite").partitionBy(BUCKET).parquet(version_path(root, version))
+    fs, _, jvm = _fs(spark, root)
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(_commit_path(root, version)), True)
+    try:
+        out.write(bytearray(",".join(str(b) for b in sorted(touched)).encode()))
+    finally:
+        out.close()

@@ -170,3 +170,46 @@ def test_guarded_fold_equals_single_merge(spark, sf0001):
         folded = apply.visible(replicas.replay_guarded(spark, spec, events, order, cut_every=3), spec)
         assert folded.exceptAll(single).count() == 0 and single.exceptAll(folded).count() == 0
         assert folded.exceptAll(combined).count() == 0 and combined.exceptAll(folded).count() == 0
+
+
+@pytest.mark.parametrize("guarded", [True, False])
+def test_bucketed_replica_equals_full_rewrite(spark, sf0001, guarded):
+    """A target bucketed by key, each batch rewriting only the buckets it
+    touches, ends equal to the replica that rewrites everything."""
+    data = _split_feed(spark, sf0001, WEEKS)
+    spec = spec_of(spark, data, "shopdb", "orders")
+    raw = stream_feed(spark, data, 1).filter(F.col("topic") == spec.topic)
+    full_root = tempfile.mkdtemp(prefix="mirrorlog-full-")
+    replica.run_replica(raw, spec, full_root, guarded, "available_now").awaitTermination()
+    bucket_root = tempfile.mkdtemp(prefix="mirrorlog-buckets-")
+    replica.run_replica(stream_feed(spark, data, 1).filter(F.col("topic") == spec.topic), spec, bucket_root, guarded,
+                        "available_now", buckets=8).awaitTermination()
+    a = replica.replica_table(spark, spec, full_root, guarded)
+    b = replica.replica_table(spark, spec, bucket_root, guarded, buckets=8)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_bucketed_batch_replay_and_emptied_bucket(spark):
+    """Replaying a batch changes nothing; buckets emptied by deletes stay
+    empty instead of falling back to older rows."""
+    from mirrorlog.operators.versions import read_buckets
+    from mirrorlog.sources.feed import RAW_SCHEMA
+    from tests.test_merge_edges import SPEC, msg
+
+    root = tempfile.mkdtemp(prefix="mirrorlog-b-")
+    run = replica.bucketed_replica_batches(spark, SPEC, root, buckets=4, guarded=False)
+    schema = spark.createDataFrame([], SPEC.schema_struct()).schema
+
+    def table():
+        return sorted(tuple(r) for r in read_buckets(spark, root, schema).collect())
+
+    creates = [msg(i, "c", after={"id": i, "name": "n", "score": i}, ts=10 + i, src=i) for i in range(1, 9)]
+    deletes = [msg(100 + i, "d", before={"id": i, "name": "n", "score": i}, ts=100 + i, src=50 + i) for i in range(1, 9)]
+    run(spark.createDataFrame(creates, RAW_SCHEMA), 0)
+    assert table() == [(i, "n", i) for i in range(1, 9)]
+    run(spark.createDataFrame(deletes, RAW_SCHEMA), 1)
+    assert table() == []
+    run(spark.createDataFrame(deletes, RAW_SCHEMA), 1)
+    assert table() == []
+    run(spark.createDataFrame(creates[:2], RAW_SCHEMA), 2)
+    assert table() == [(1, "n", 1), (2, "n", 2)]
