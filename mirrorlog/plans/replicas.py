@@ -47,7 +47,8 @@ def decoded_topic(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFr
     )
 
 
-def set_aside(spark: SparkSession, data_dir: str, spec: TableSpec, decoded: DataFrame | None = None) -> DataFrame:
+def set_aside(spark: SparkSession, data_dir: str, spec: TableSpec, decoded: DataFrame | None = None,
+              raw: DataFrame | None = None) -> DataFrame:
     """Messages of a table's topic that a merge cannot apply, unchanged, with
     a reason: ``malformed`` (not a decodable change event) or ``null_key``.
 
@@ -62,7 +63,8 @@ def set_aside(spark: SparkSession, data_dir: str, spec: TableSpec, decoded: Data
         decoded.filter(~F.col("is_tombstone")).select(*ids, reason.alias("reason"))
         .filter(F.col("reason").isNotNull()).dropDuplicates(ids)
     )
-    raw = read_feed(spark, data_dir).filter(F.col("topic") == F.lit(spec.topic)).dropDuplicates(ids)
+    raw = raw if raw is not None else read_feed(spark, data_dir).filter(F.col("topic") == F.lit(spec.topic))
+    raw = raw.select("topic", "partition", "offset", "create_time", "key", "record_content").dropDuplicates(ids)
     return raw.join(reasons, ids, "inner")
 
 

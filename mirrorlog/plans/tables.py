@@ -14,8 +14,8 @@ from mirrorlog.operators import apply
 from mirrorlog.operators.landing import land_batch, read_landing
 from mirrorlog.operators.schemas import evolve_spec
 from mirrorlog.operators.sinks import run_folder, write_table
-from mirrorlog.plans.common import CAPTURE_ORDER_SQL, COMMIT_ORDER_SQL, VALID_EVENTS_SQL, all_specs, catalog, table_events
-from mirrorlog.plans.replicas import set_aside
+from mirrorlog.plans.common import CAPTURE_ORDER_SQL, COMMIT_ORDER_SQL, VALID_EVENTS_SQL, all_specs, catalog, raw_messages
+from mirrorlog.plans.replicas import decoded_topic, set_aside
 from mirrorlog.sources.feed import read_feed
 
 SUMMARY_SCHEMA = "database string, schema_name string, table_name string, status string, rows bigint, key_sum bigint"
@@ -58,10 +58,14 @@ def resync_all(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = captured_specs(spark, data_dir, all_specs(spark, data_dir))
 
     def rebuild(spec: TableSpec) -> DataFrame | None:
-        events = table_events(spark, data_dir, spec, distinct=False)
-        spec = evolve_spec(spec, events)
-        return write_table(apply.resync(events, spec), f"{folder}/{spec.database}.{spec.schema}.{spec.table}",
-                           spec.names, mode="overwrite")
+        decoded = decoded_topic(spark, data_dir, spec).persist()
+        try:
+            events = decoded.filter(F.col("is_valid"))
+            spec = evolve_spec(spec, raw_messages(spark, data_dir, spec.topic), events)
+            return write_table(apply.resync(events, spec), f"{folder}/{spec.database}.{spec.schema}.{spec.table}",
+                               spec.names, mode="overwrite")
+        finally:
+            decoded.unpersist()
 
     return summarize(spark, specs, rebuild)
 
@@ -85,13 +89,13 @@ def replicate_all(spark: SparkSession, data_dir: str) -> DataFrame:
             & (F.lower("landing_table") == spec.landing_table.lower())
             & (F.lower("topic") == spec.topic.lower())
         )
-        spec = evolve_spec(spec, landed.filter(F.col("record_content").isNotNull()))
         decoded = decode_messages(landed).drop("record_content").persist()
         try:
             events = decoded.filter(F.col("is_valid"))
+            spec = evolve_spec(spec, landed.filter(F.col("record_content").isNotNull()), events)
             target = apply.merge_changes(apply.bootstrap(events, spec), events, spec)
             base = f"{folder}/{spec.database}.{spec.schema}.{spec.table}"
-            set_aside(spark, data_dir, spec, decoded).write.mode("overwrite").parquet(f"{base}_set_aside")
+            set_aside(spark, data_dir, spec, decoded, raw=landed).write.mode("overwrite").parquet(f"{base}_set_aside")
             return write_table(target, base, spec.names)
         finally:
             decoded.unpersist()
