@@ -609,6 +609,37 @@ def key_changing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose first event on the feed is an update or a delete.
+
+    Such a row existed at the source, but neither the snapshot read it nor a
+    create introduced it before it changed: the first load missed it, and a
+    replica built from the feed lacks (or, after the update, only partly
+    holds) it. One row per key of a single-key table, with the first event in
+    log order (commit position, change position, event number) and the count
+    of distinct events the key has.
+
+    The first event is a minimum of a struct per key, so a hot key is folded
+    by partial aggregation before the shuffle instead of in one task.
+    """
+    ev = keyed_events(all_events(spark, data_dir, distinct=False), catalog(spark, data_dir))
+    ev = ev.filter(F.col("key_value").isNotNull()).dropDuplicates([*CHANGE_ID, "key_value"])
+    first = F.min(F.struct(
+        F.coalesce(F.col("commit_lsn"), F.lit("")).alias("commit_lsn"),
+        F.coalesce(F.col("change_lsn"), F.lit("")).alias("change_lsn"),
+        F.coalesce(F.col("event_serial_no"), F.lit(-1)).alias("event_serial_no"),
+        F.col("op").alias("op"),
+    ))
+    per_key = ev.groupBy("db", "table_name", "key_value").agg(first.alias("_first"), F.count("*").alias("n_events"))
+    return per_key.filter(F.col("_first.op").isin("u", "d")).select(
+        F.col("db").alias("database"), "table_name", "key_value",
+        F.col("_first.op").alias("first_op"),
+        F.col("_first.commit_lsn").alias("first_commit_lsn"),
+        F.col("_first.change_lsn").alias("first_change_lsn"),
+        "n_events",
+    )
+
+
 # ---------------------------------------------------------------- expected results as SQL (DuckDB)
 #
 # Plain statements of what the reports above return, over the same tables
@@ -984,3 +1015,14 @@ SELECT DISTINCT db AS database, table_name, commit_lsn, change_lsn,
   TRY_CAST(json_extract_string(after_img, '$."' || key_name || '"') AS BIGINT) AS new_key
 FROM kev WHERE op = 'u' AND old_key IS NOT NULL AND new_key IS NOT NULL AND old_key <> new_key
 """
+
+SNAPSHOT_GAPS_SQL = _V + _KEYED + """
+, ch AS (SELECT DISTINCT db, table_name, key_value, commit_lsn, change_lsn, event_serial_no, op
+         FROM kev WHERE key_value IS NOT NULL)
+, o AS (SELECT *, row_number() OVER (PARTITION BY db, table_name, key_value
+          ORDER BY coalesce(commit_lsn, ''), coalesce(change_lsn, ''), coalesce(event_serial_no, -1), op) AS rn,
+        count(*) OVER (PARTITION BY db, table_name, key_value) AS n_events FROM ch)
+SELECT db AS database, table_name, key_value, op AS first_op, coalesce(commit_lsn, '') AS first_commit_lsn,
+       coalesce(change_lsn, '') AS first_change_lsn, n_events
+FROM o WHERE rn = 1 AND op IN ('u', 'd')
+"""

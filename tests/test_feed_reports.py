@@ -48,6 +48,7 @@ CASES = [
     ("type_mapping", FR.TYPE_MAPPING_SQL),
     ("event_counts", FR.EVENT_COUNTS_SQL),
     ("key_changing_updates", FR.KEY_CHANGING_UPDATES_SQL),
+    ("snapshot_gaps", FR.SNAPSHOT_GAPS_SQL),
 ]
 
 
