@@ -25,14 +25,10 @@ WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def _byte_codes() -> np.ndarray:
-    """A random 64-bit code per byte, equal for A-Z and a-z."""
-    codes = np.random.default_rng(20260301).integers(1, 2**64 - 1, 256, dtype=np.uint64)
-    codes[65:91] = codes[97:123]
-    return codes
-
-
-_CODES = _byte_codes()
+#: A random 64-bit code per byte; in the second table A-Z have the codes of a-z.
+_EXACT_CODES = np.random.default_rng(20260301).integers(1, 2**64 - 1, 256, dtype=np.uint64)
+_CODES = _EXACT_CODES.copy()
+_CODES[65:91] = _CODES[97:123]
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
@@ -105,3 +101,14 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WO
             value = np.where(k < length, value, np.uint64(0))
         rolled = rolled * _STEP + value
     return mix(rolled + length.astype(np.uint64)), out_bounds, position
+
+
+def character_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Running sums for the hash of any span of characters, their scale, and the first byte of each character.
+
+    The hash of bytes a to b is ``mix((sums[b] - sums[a]) * scale[a])``; unlike
+    words, characters keep their case.
+    """
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_EXACT_CODES[data] * powers(_BASE, len(data)), out=sums[1:])
+    return sums, powers(_INVERSE, len(data) + 1), np.flatnonzero(data & 0xC0 != 0x80)
