@@ -113,10 +113,10 @@ def fit_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, centroids:
     return LanguageModel(tuple(languages), weights, centres, REJECT_SHARE * float(nearest.min()) if len(nearest) else 0.0)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Language of every whole text: ``doc_id, lang_pred, score, rejected``.
+def predict_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Language of every whole text: the columns in ``keep``, then ``lang_pred, score, rejected``.
 
-    Reads ``doc_id`` and ``text`` only. ``lang_pred`` is a learned language, or
+    Predicts from ``text`` only. ``lang_pred`` is a learned language, or
     ``und`` when the text is null or has no letter (or nothing was learned);
     ``score`` (0 to 1) is the language's share against the others. ``rejected``
     marks ``und`` and texts that are far from every centroid, as in a language
@@ -128,7 +128,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned, languages, group = shared.value
         for batch in batches:
-            for row, data, offsets in pieces(batch.column(1), rows=256):
+            for row, data, offsets in pieces(batch.column(len(keep)), rows=256):
                 n = len(offsets) - 1
                 counts = trigram_counts(data, offsets)
                 letters = counts.sum(axis=1)
@@ -146,9 +146,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     best = [languages[g] if k else UNKNOWN for g, k in zip(by_language.argmax(axis=1), known, strict=True)]
                     score = np.where(known, share, 0.0).astype(float)
                     rejected = ~known | (letters >= REJECT_LETTERS) & (nearest < learned.least)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, n), pa.array(best, pa.string()), pa.array(score), pa.array(rejected)], ["doc_id", "lang_pred", "score", "rejected"])
-
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double, rejected boolean")
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.slice(row, n) for c in batch.columns[: len(keep)]), pa.array(best, pa.string()), pa.array(score), pa.array(rejected)],
+                    [*keep, "lang_pred", "score", "rejected"],
+                )
+
+    kept = docs.select(*keep)
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "lang_pred string, score double, rejected boolean"])
+    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(predict, schema)
 
 
 def held_out(column: str = "doc_id", folds: int = 4, fold: int = 2) -> F.Column:
