@@ -9,6 +9,7 @@ piece that points best along the room left is placed next.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -26,8 +27,8 @@ SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 50_000
 #: Weights of the tokens, documents and attention cost in the choice of a piece.
 WEIGHTS = (1.0, 0.01, 0.1)
-#: Words whose ids a worker remembers before it starts over.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a worker remembers at most.
+REMEMBERED_WORDS = 500_000
 
 #: Kinds of bytes, numbered so that the product of two neighbours tells where to cut.
 _SPACE, _ALNUM, _SIGN, _OTHER = range(4)
@@ -52,21 +53,26 @@ class WordEncoder:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.forget()
-
-    def forget(self) -> None:
-        self.codes: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.array([len(x) for x in found], np.int64)
-        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words)), strict=True))
-        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
-        self.lengths = np.concatenate((self.lengths, lengths))
-        self.ids = np.concatenate((self.ids, np.array([i for x in found for i in x], np.uint32)))
+        """Encode new words; lower-case ASCII letters are one word to the model as they stand."""
+        plain = [w.isascii() and w.isalpha() for w in words]
+        model, others = self.tokenizer.model, [w for w, p in zip(words, plain, strict=True) if not p]
+        rest = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for word, p in zip(words, plain, strict=True):
+            ids = [t.id for t in model.tokenize(word)] if p else next(rest).ids
+            self.recent[word] = array("I", ids).tobytes()
+
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words. Words that were not met for a while are forgotten."""
+        if len(self.recent) > REMEMBERED_WORDS // 2:
+            self.older, self.recent = self.recent, {}
+        missing = [w for w in words if w not in self.recent]
+        self.recent.update((w, self.older[w]) for w in missing if w in self.older)
+        self._learn([w for w in missing if w not in self.older])
+        return [self.recent[w] for w in words]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """Token ids of each text."""
@@ -74,20 +80,17 @@ class WordEncoder:
             return [np.zeros(0, np.uint32)] * (len(offsets) - 1)
         kind = _KIND[data]
         meeting = kind[:-1] * kind[1:]
-        cut = (kind[:-1] != kind[1:]) & ((meeting == _SPACE) | (meeting == _ALNUM * _SIGN))
-        bounds = np.union1d(np.flatnonzero(cut) + 1, offsets)
-        lowered = _LOWER[data]
+        cut = np.ones(len(data) + 1, bool)
+        cut[1:-1] = (kind[:-1] != kind[1:]) & ((meeting == _SPACE) | (meeting == _ALNUM * _SIGN))
+        cut[offsets] = True
+        bounds, lowered = np.flatnonzero(cut), _LOWER[data]
         words = pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(lowered)]).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self.codes) + len(distinct) > REMEMBERED_WORDS:
-            self.forget()
-        new = [w for w in distinct if w not in self.codes]
-        if new:
-            self._learn(new)
-        codes = np.array([self.codes[w] for w in distinct], np.int64)[words.indices.to_numpy()]
-        lengths = self.lengths[codes]
+        found = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        known, codes = np.frombuffer(b"".join(found), np.uint32), words.indices.to_numpy()
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        lengths = sizes[codes]
         ends = np.concatenate(([0], np.cumsum(lengths)))
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[codes] - ends[:-1], lengths)]
+        ids = known[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], lengths)]
         at = ends[np.searchsorted(bounds, offsets)]
         out = [ids[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
         whole = lowered.tobytes()
