@@ -86,6 +86,9 @@ def fit_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, centroids:
     driver. Without labelled rows the model knows no language.
     """
     labelled = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang")
+    # A hash keeps a few times as many ids as needed, so that no task ranks a whole language.
+    counted = labelled.join(labelled.groupBy("lang").agg(F.count("*").alias("rows")), "lang")
+    labelled = counted.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) < F.lit(4.0 * sample_texts * (1 << 31)) / F.col("rows")).select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= sample_texts).orderBy("turn", "lang").limit(sample_texts).select("doc_id")
 
