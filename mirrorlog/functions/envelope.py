@@ -117,7 +117,9 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     has_source, is_tombstone, is_valid``. ``is_valid`` holds when the content
     is a JSON object whose payload carries a known operation.
     """
-    payload = F.from_json(F.col("record_content"), ENVELOPE).getField("payload")
+    # Read as the only element of an array: text after the object is then an error or a second element.
+    parsed = F.from_json(F.concat(F.lit("["), F.col("record_content"), F.lit("]")), T.ArrayType(ENVELOPE))
+    payload = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))).getField("payload")
     source = payload.getField("source")
     return raw.select(
         *[F.col(c) for c in raw.columns],

@@ -116,14 +116,16 @@ def decimal_from_base64(raw: Column | str, precision: int, scale: int) -> Column
 
 def base64_from_decimal(value: Column | str, scale: int) -> Column:
     """A decimal as base64 of its 16-byte big-endian two's complement unscaled value."""
-    v = _c(value)
-    unscaled = (v.cast(T.DecimalType(38, scale)) * F.lit(10**scale)).cast("decimal(38,0)")
-    two64 = F.lit(str(_TWO_64)).cast("decimal(38,0)")
-    hi = F.floor(unscaled / two64).cast("decimal(38,0)")
-    lo = (unscaled - hi * two64).cast("decimal(38,0)")
-    hi_hex = F.lpad(F.conv(hi.cast("string"), 10, 16), 16, "0")
-    lo_hex = F.lpad(F.conv(lo.cast("string"), 10, 16), 16, "0")
-    return F.when(v.isNotNull(), F.base64(F.unhex(F.concat(hi_hex, lo_hex))))
+    v = _c(value).cast(T.DecimalType(38, scale))
+    unscaled = F.replace(F.call_function("format_number", v, F.lit("0." + "0" * scale)) if scale else v.cast("string"), F.lit("."), F.lit("")).cast("decimal(38,0)")
+    # A negative value is written as its one's complement with inverted digits, so both halves stay exact and positive.
+    negative = unscaled < 0
+    magnitude = F.when(negative, F.lit(-1) - unscaled).otherwise(unscaled).cast("decimal(38,0)")
+    two64 = F.lit(str(_TWO_64)).cast("decimal(20,0)")
+    lo = F.pmod(magnitude, two64).cast("decimal(20,0)")
+    hi = F.call_function("div", magnitude, two64)
+    digits = F.concat(*[F.lpad(F.lower(F.conv(half.cast("string"), 10, 16)), 16, "0") for half in (hi, lo)])
+    return F.when(v.isNotNull(), F.base64(F.unhex(F.when(negative, F.translate(digits, _HEX, _HEX_INVERTED)).otherwise(digits))))
 
 
 def lsn_text(b: Column | str) -> Column:

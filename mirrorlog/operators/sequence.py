@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,6 +144,32 @@ def _finish(carries, value: str | None, out_cols: list[str]):
     return finish
 
 
+def _append(carries, value: str | None):
+    """Number each batch from its group and value alone and leave every other column as it is.
+
+    A null would turn a column of whole numbers into floating point in pandas,
+    so the rows themselves stay in Arrow.
+    """
+    added = ["_seq", "_prev_max"] if value else ["_seq"]
+
+    def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+
+        def narrow() -> Iterator[pd.DataFrame]:
+            for b in batches:
+                if b.num_rows:
+                    waiting.append(b)
+                    yield b.select([_G, _P, *([value] if value else [])]).to_pandas()
+
+        for numbers in _finish(carries, value, added)(narrow()):
+            b = waiting.pop(0)
+            names = [n for n in b.schema.names if n not in (_G, _P)]
+            columns = [b.column(n) for n in names] + [pa.array(numbers[n], from_pandas=True) for n in added]
+            yield pa.RecordBatch.from_arrays(columns, [*names, *added])
+
+    return append
+
+
 def ordered_scan(
     df: DataFrame,
     group_cols: list[str],
@@ -170,4 +197,4 @@ def ordered_scan(
     if value:
         out_fields.append(T.StructField("_prev_max", T.DoubleType()))
     out_schema = T.StructType(out_fields)
-    return frozen.mapInPandas(_finish(carries, value, [f.name for f in out_fields]), out_schema)
+    return frozen.mapInArrow(_append(carries, value), out_schema)

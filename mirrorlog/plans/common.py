@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from mirrorlog.functions.envelope import CHANGE_OPS, decode_messages, distinct_messages
 from mirrorlog.functions.spec import TableSpec
-from mirrorlog.operators.partitioning import spread_few_files
 from mirrorlog.sources.catalog import table_spec, table_specs
 from mirrorlog.sources.feed import read_feed, read_table
 
@@ -28,14 +27,6 @@ def all_specs(spark: SparkSession, data_dir: str) -> dict[tuple[str, str, str],
     return table_specs(catalog(spark, data_dir))
 
 
-def spread(raw: DataFrame) -> DataFrame:
-    """Spread a raw feed scan before parsing when it is a few large files
-    (see ``operators.partitioning``)."""
-    if "record_content" not in raw.columns:
-        return raw
-    return spread_few_files(raw)
-
-
 def raw_messages(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """Raw messages of the feed, optionally of one topic, ready to parse.
 
@@ -45,7 +36,7 @@ def raw_messages(spark: SparkSession, data_dir: str, topic: str | None = None) -
     raw = read_feed(spark, data_dir)
     if topic is not None:
         raw = raw.filter(F.col("topic") == F.lit(topic))
-    return spread(raw)
+    return raw
 
 
 def events_of(raw: DataFrame, topic: str | None = None, distinct: bool = True) -> DataFrame:
@@ -56,7 +47,7 @@ def events_of(raw: DataFrame, topic: str | None = None, distinct: bool = True) -
     """
     if topic is not None:
         raw = raw.filter(F.col("topic") == F.lit(topic))
-    events = decode_messages(spread(raw)).filter(F.col("is_valid"))
+    events = decode_messages(raw).filter(F.col("is_valid"))
     return distinct_messages(events) if distinct else events
 
 

@@ -23,13 +23,12 @@ from mirrorlog.functions.envelope import (
 from mirrorlog.functions.order import newest_first, oldest_first, order_fields
 from mirrorlog.operators import events as ev_ops
 from mirrorlog.operators import routing
-from mirrorlog.operators.joins import broadcast_if_small
 from mirrorlog.operators.sequence import ordered_scan
 from mirrorlog.operators.keys import keyed_events
 from mirrorlog.plans.common import CAPTURE_ORDER_SQL as _CAPTURE
 from mirrorlog.plans.common import COMMIT_ORDER_SQL as _COMMIT
 from mirrorlog.plans.common import VALID_EVENTS_SQL as _V
-from mirrorlog.plans.common import all_events, catalog, events_of, raw_messages, spread
+from mirrorlog.plans.common import all_events, catalog, events_of, raw_messages
 from mirrorlog.sources.feed import from_offset, read_feed
 
 def parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     it is a JSON object whose payload has a known operation and a source.
     """
     raw = read_feed(spark, data_dir).filter(F.col("record_content").isNotNull() & is_table_topic("topic"))
-    d = decode_messages(spread(raw))
+    d = decode_messages(raw)
     ok = F.col("is_valid") & F.col("has_source")
     decoded = {
         "op": F.col("op"),
@@ -68,11 +67,10 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     first reason that applies: ``unrouted``, ``malformed`` or ``no_key``.
     Every column of the message is kept unchanged."""
     defs = catalog(spark, data_dir)
-    raw = spread(read_feed(spark, data_dir).filter(F.col("record_content").isNotNull()))
-    msgs = raw.dropDuplicates(["topic", "partition", "offset"])
-    routed = routing.route(msgs, defs)
-    decoded = decode_messages(routed.select(*msgs.columns, "routed", "_topic_db", "_topic_schema", "_topic_table"))
-    keys = broadcast_if_small(
+    raw = read_feed(spark, data_dir).filter(F.col("record_content").isNotNull())
+    routed = routing.route(raw, defs)
+    decoded = decode_messages(routed.select(*raw.columns, "routed", "_topic_db", "_topic_schema", "_topic_table"))
+    keys = (
         defs.filter(F.col("is_key")).groupBy(
             F.lower("database_name").alias("_kdb"), F.lower("schema_name").alias("_ks"), F.lower("table_name").alias("_kt")
         ).agg(F.collect_set("column_name").alias("_key_names"))
@@ -94,7 +92,7 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return j.select("topic", "partition", "offset", "create_time", "key", "record_content", reason.alias("reason")).filter(
         F.col("reason").isNotNull()
-    )
+    ).dropDuplicates(["topic", "partition", "offset"])
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,12 @@ def from_offset(raw: DataFrame, start: str | int | dict = "earliest") -> DataFra
     raise ValueError(f"unsupported start position {start!r}")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when the path, in any file system that Spark reads, is a folder."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(file).isDirectory()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A named table of a data folder as a streaming file source.
@@ -115,7 +121,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.Struct
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
