@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorlog.llm.texts import pieces
@@ -81,16 +81,16 @@ def _cluster(rows: np.ndarray, k: int) -> np.ndarray:
 def fit_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, centroids: int = CENTROIDS) -> LanguageModel:
     """Learn centroids from rows with ``doc_id``, ``text`` and a non-null ``lang``.
 
-    Takes at most ``sample_texts`` texts, as many of each language as of any
-    other, chosen by a hash of the id. Only their trigram counts reach the
+    Takes at most ``sample_texts`` texts, about as many of each language as of
+    any other (all of a rare one), chosen by a hash of the id. Only their trigram counts reach the
     driver. Without labelled rows the model knows no language.
     """
     labelled = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang")
-    # A hash keeps a few times as many ids as needed, so that no task ranks a whole language.
-    counted = labelled.join(labelled.groupBy("lang").agg(F.count("*").alias("rows")), "lang")
-    labelled = counted.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) < F.lit(4.0 * sample_texts * (1 << 31)) / F.col("rows")).select("doc_id", "lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= sample_texts).orderBy("turn", "lang").limit(sample_texts).select("doc_id")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
+    share = sample_texts / max(sizes.count(), 1)
+    # Each language gives its share by a threshold on a hash, so no task ranks the texts of a language.
+    drawn = labelled.join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) < F.lit(share * (1 << 31)) / F.col("rows"))
+    chosen = drawn.orderBy(F.xxhash64("doc_id", F.lit("order")), "doc_id").limit(sample_texts).select("doc_id").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
