@@ -14,16 +14,22 @@ from mirrorlog.functions.types import max_length_of, parse_declared, spark_type_
 
 @dataclass(frozen=True)
 class ColumnSpec:
+    """A column: its declared source type, the unit in which messages count its
+    times (``millis``, ``micros`` or ``nanos``) and, where the declaration does
+    not decide it, its type at the target."""
+
     name: str
     declared: str
     ordinal: int = 0
     nullable: bool = True
     unique: bool = False
     key: bool = False
+    unit: str = "micros"
+    target: str | None = None
 
     @property
     def spark_type(self) -> str:
-        name = spark_type_name(self.declared)
+        name = self.target or spark_type_name(self.declared)
         if name is None:
             raise ValueError(f"column {self.name}: no Spark type for {self.declared!r}")
         return name
@@ -79,11 +85,11 @@ class TableSpec:
         cols = tuple(replace(c, declared=overrides.get(c.name, c.declared)) for c in self.columns)
         return replace(self, columns=cols)
 
-    def with_extra_columns(self, extra: list[tuple[str, str]]) -> TableSpec:
-        """Add columns seen in messages but not declared (schema evolution)."""
+    def with_extra_columns(self, extra: list[ColumnSpec]) -> TableSpec:
+        """Add columns that are not declared: seen in messages or in a stored target."""
         have = {c.name.lower() for c in self.columns}
         n = len(self.columns)
-        added = [ColumnSpec(name, declared, n + i + 1) for i, (name, declared) in enumerate(extra) if name.lower() not in have]
+        added = [replace(c, ordinal=n + i + 1) for i, c in enumerate(extra) if c.name.lower() not in have]
         return replace(self, columns=self.columns + tuple(added))
 
     def schema_struct(self) -> T.StructType:
@@ -97,15 +103,17 @@ def decode_value(raw: Column, col: ColumnSpec) -> Column:
     if target == "date":
         return wire.date_from_days(raw)
     if target == "timestamp_ntz":
-        return wire.ntz_from_micros(raw)
+        return wire.ntz_from_micros(wire.micros_of(raw, col.unit))
     if target == "timestamp":
         return wire.instant_from_iso(raw)
     if target.startswith("decimal"):
         dt = T._parse_datatype_string(target)
         return wire.decimal_from_base64(raw, dt.precision, dt.scale)
+    if base == "time":
+        return wire.time_from_micros(wire.micros_of(raw, col.unit))
     if target == "string":
         return raw
-    if base in ("binary", "varbinary", "image"):
+    if target == "binary":
         return F.try_to_binary(raw, F.lit("base64"))
     return raw.try_cast(target)
 
@@ -116,12 +124,16 @@ def encode_value(value: Column, col: ColumnSpec) -> Column:
     if target == "date":
         return wire.days_from_date(value)
     if target == "timestamp_ntz":
-        return wire.micros_from_ntz(value)
+        return wire.units_of(wire.micros_from_ntz(value), col.unit)
     if target == "timestamp":
         return wire.iso_utc_from_instant(value)
     if target.startswith("decimal"):
         dt = T._parse_datatype_string(target)
         return wire.base64_from_decimal(value, dt.scale)
+    if parse_declared(col.declared)[0] == "time":
+        return wire.units_of(wire.micros_from_time(value), col.unit)
+    if target == "binary":
+        return F.base64(value)
     return value
 
 

@@ -41,6 +41,21 @@ BASE_TYPES = {
     "ntext": "string",
 }
 
+# Further source types that targets can hold. Reports of the declared mapping
+# leave these open, so that a person decides on them.
+FURTHER_TYPES = {
+    "time": "string",
+    "uniqueidentifier": "string",
+    "xml": "string",
+    "sql_variant": "string",
+    "hierarchyid": "string",
+    "geometry": "string",
+    "geography": "string",
+    "binary": "binary",
+    "varbinary": "binary",
+    "image": "binary",
+}
+
 # Text types whose declared size is a maximum length in characters.
 TEXT_TYPES = ("char", "nchar", "varchar", "nvarchar", "text", "ntext")
 DECIMAL_TYPES = ("decimal", "numeric")
@@ -66,7 +81,7 @@ def spark_type_name(declared: str) -> str | None:
         if len(args) == 1 and args[0].isdigit():
             return f"decimal({int(args[0])},0)"
         return "decimal(18,0)" if not args else None
-    return BASE_TYPES.get(base)
+    return BASE_TYPES.get(base) or FURTHER_TYPES.get(base)
 
 
 def max_length_of(declared: str) -> int | None:

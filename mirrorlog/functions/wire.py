@@ -4,7 +4,8 @@ The connector writes row images as JSON with these encodings:
 
 * date: integer days since 1970-01-01
 * datetime, datetime2, smalldatetime: integer microseconds since the epoch,
-  no zone
+  no zone (milliseconds or nanoseconds where the message schema says so)
+* time: the same units since midnight
 * datetimeoffset: ISO-8601 text with an offset (an instant)
 * decimal, numeric, money, smallmoney: base64 of the big-endian two's
   complement unscaled value; the scale comes from the declared type
@@ -48,6 +49,36 @@ def ntz_from_micros(raw: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
 
 
+def micros_of(raw: Column | str, unit: str = "micros") -> Column:
+    """An integer count of ``millis``, ``micros`` or ``nanos`` as whole microseconds."""
+    n = _c(raw).try_cast("bigint")
+    if unit == "millis":
+        return F.try_multiply(n, F.lit(1000).cast("bigint"))
+    if unit == "nanos":
+        return F.call_function("div", F.try_subtract(n, F.pmod(n, F.lit(1000))), F.lit(1000))
+    return n
+
+
+def units_of(micros: Column, unit: str = "micros") -> Column:
+    """Inverse of ``micros_of``."""
+    if unit == "millis":
+        return F.call_function("div", micros - F.pmod(micros, F.lit(1000)), F.lit(1000))
+    return micros * 1000 if unit == "nanos" else micros
+
+
+def time_from_micros(micros: Column | str) -> Column:
+    """Microseconds since midnight as ``HH:mm:ss.SSSSSS``; null outside one day."""
+    m = _c(micros)
+    second = F.call_function("div", m, F.lit(1_000_000))
+    parts = [F.call_function("div", second, F.lit(3600)), F.call_function("div", second, F.lit(60)) % 60, second % 60, m % 1_000_000]
+    return F.when(m.between(0, 86_399_999_999), F.format_string("%02d:%02d:%02d.%06d", *parts))
+
+
+def micros_from_time(text: Column | str) -> Column:
+    """``HH:mm:ss`` with an optional fraction as microseconds since midnight."""
+    return micros_from_ntz(F.concat(F.lit("1970-01-01 "), _c(text)).try_cast("timestamp_ntz"))
+
+
 def micros_from_ntz(ts: Column | str) -> Column:
     """A timestamp without zone as microseconds since the epoch."""
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _c(ts))

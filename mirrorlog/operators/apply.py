@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mirrorlog.functions.envelope import CHANGE_OPS
 from mirrorlog.functions.order import order_fields, order_struct
-from mirrorlog.functions.spec import TableSpec, image_columns
+from mirrorlog.functions.spec import ColumnSpec, TableSpec, image_columns
 
 POSITION = "_pos"
 DELETED = "_deleted"
@@ -182,6 +182,19 @@ def merge_guarded_states(state: DataFrame, incoming: DataFrame, spec: TableSpec)
     return both.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+def align(stored: DataFrame, spec: TableSpec) -> tuple[DataFrame, TableSpec]:
+    """A stored target and a spec, each with the columns that only the other had.
+
+    The source can gain columns between two batches, and a batch need not carry
+    every column that an earlier one brought.
+    """
+    kept = [f for f in stored.schema.fields if f.name not in (POSITION, DELETED)]
+    wider = spec.with_extra_columns([ColumnSpec(f.name, f.dataType.simpleString(), target=f.dataType.simpleString()) for f in kept])
+    have = {c.lower() for c in stored.columns}
+    absent = [F.lit(None).cast(c.spark_type).alias(c.name) for c in wider.columns if c.name.lower() not in have]
+    return stored.select("*", *absent), wider
+
+
 def visible(state: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows of guarded state that are not deleted, as target columns."""
     return state.filter(~F.col(DELETED)).select(*spec.names)

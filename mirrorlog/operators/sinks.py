@@ -37,6 +37,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(workspace(spark), job, uuid.uuid4().hex)
 
 
+def target_folder(spark: SparkSession, table: str) -> str:
+    """The lasting folder of a target table, named by database, schema and table."""
+    return os.path.join(workspace(spark), "targets", table)
+
+
 def write_table(df: DataFrame, path: str, columns: list[str] | tuple[str, ...] | None = None, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> DataFrame:
     """Write a table by column name and return it read back.

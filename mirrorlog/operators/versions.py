@@ -11,6 +11,9 @@ so any store the cluster mounts (HDFS, object stores) works.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "v="
@@ -43,8 +46,14 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
 
 def latest_before(spark: SparkSession, root: str, version: int | None = None) -> int | None:
     """The newest complete version older than ``version`` (or the newest)."""
-    vs = [v for v in complete_versions(spark, root) if version is None or v < version]
-    return vs[-1] if vs else None
+    fs, path, jvm = _fs(spark, root)
+    if not fs.exists(path):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    for v in sorted((int(n[len(PREFIX):]) for n in names if n.startswith(PREFIX)), reverse=True):
+        if (version is None or v < version) and fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(root, v), "_SUCCESS")):
+            return v
+    return None
 
 
 def read_latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
@@ -58,15 +67,37 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
+def publish_version(df: DataFrame, root: str, mode: str = "overwrite") -> DataFrame:
+    """Replace the table under ``root`` (``overwrite``) or add rows to it (``append``); returns the table.
+
+    Replacing writes a new version, named by the time, so frames that read an
+    older one stay readable. Appending adds files to the current version.
+    """
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"mode must be overwrite or append, not {mode!r}")
+    current = latest_before(df.sparkSession, root) if mode == "append" else None
+    path = version_path(root, time.time_ns() if current is None else current)
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def expire_versions(spark: SparkSession, root: str, written: list[int], keep: int) -> None:
+    """Delete all but the newest ``keep`` of the versions in ``written``, which
+    the caller wrote itself in this run, and take them off the list."""
+    fs, _, jvm = _fs(spark, root)
+    while len(written) > keep:
+        fs.delete(jvm.org.apache.hadoop.fs.Path(version_path(root, written.pop(0))), True)
+
+
 # ---------------------------------------------------------------- bucketed versions
 #
 # For large targets a micro-batch should not rewrite every row. Rows are
 # placed in ``n`` buckets by a hash of the key; a batch rewrites only the
 # buckets its keys fall in, as ``v=<batch>/_bucket=<b>``, then commits by
-# writing ``_commits/<batch>`` listing the buckets it rewrote (an emptied
-# bucket is listed but has no folder). The table is, per bucket, the newest
-# committed version that rewrote it. A replayed batch reads only commits
-# older than itself and rewrites the same version, so it changes nothing.
+# writing ``_commits/<batch>``: for every bucket of the table, the version that
+# last rewrote it (an emptied bucket is listed but has no folder). Readers open
+# only the newest commit. A replayed batch reads only commits older than itself
+# and rewrites the same version, so it changes nothing.
 
 BUCKET = "_bucket"
 COMMITS = "_commits"
@@ -87,19 +118,16 @@ def committed_buckets(spark: SparkSession, root: str, before: int | None = None)
     fs, path, jvm = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
     if not fs.exists(path):
         return {}
-    latest: dict[int, int] = {}
-    for status in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName()):
-        version = int(status.getPath().getName())
-        if before is not None and version >= before:
-            continue
-        stream = fs.open(status.getPath())
-        try:
-            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        for b in (int(x) for x in text.split(",") if x):
-            latest[b] = max(latest.get(b, -1), version)
-    return latest
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    commits = [int(n) for n in names if n.isdigit() and (before is None or int(n) < before)]
+    if not commits:
+        return {}
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(_commit_path(root, max(commits))))
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return {int(b): int(v) for b, v in (entry.split(":") for entry in text.split(",") if entry)}
 
 
 def read_buckets(spark: SparkSession, root: str, schema, buckets: list[int] | None = None,
@@ -125,8 +153,16 @@ def write_buckets(df: DataFrame, root: str, version: int, touched: list[int]) ->
     spark = df.sparkSession
     df.write.mode("overwrite").partitionBy(BUCKET).parquet(version_path(root, version))
     fs, _, jvm = _fs(spark, root)
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(_commit_path(root, version)), True)
+    commit = jvm.org.apache.hadoop.fs.Path(_commit_path(root, version))
+    if fs.exists(commit):  # a replayed batch touches the same buckets
+        return
+    latest = committed_buckets(spark, root, version) | dict.fromkeys(touched, version)
+    # Written under another name first, so that a reader never sees half a commit.
+    draft = jvm.org.apache.hadoop.fs.Path(commit.getParent(), f"_{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
-        out.write(bytearray(",".join(str(b) for b in sorted(touched)).encode()))
+        out.write(bytearray(",".join(f"{b}:{v}" for b, v in sorted(latest.items())).encode()))
     finally:
         out.close()
+    if not fs.rename(draft, commit):
+        raise RuntimeError(f"could not commit version {version} of {root}")

@@ -2,9 +2,10 @@
 
 Each job takes the data folder holding the landed feed (``feed_messages``)
 and the declared catalog (``table_defs``) and returns the table it builds.
-Jobs that publish a target write it by column name into a fresh run folder
-of the workspace (see ``mirrorlog.operators.sinks``) and return it read back;
-events they cannot apply (null key, broken message) are written aside.
+Jobs that publish a target write it by column name into the table's lasting
+folder of the workspace, as a new version or appended to the current one, and
+return it read back; events they cannot apply (null key, broken message) are
+written aside.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from mirrorlog.functions.order import order_fields
 from mirrorlog.functions.spec import TableSpec, key_column
 from mirrorlog.operators import apply
 from mirrorlog.operators.schemas import evolve_spec
-from mirrorlog.operators.sinks import cut_lineage, run_folder, write_table
+from mirrorlog.operators.sinks import cut_lineage, run_folder, target_folder
+from mirrorlog.operators.versions import publish_version
 from mirrorlog.plans.common import (
     CAPTURE_ORDER_SQL,
     COMMIT_ORDER_SQL,
@@ -28,7 +30,6 @@ from mirrorlog.plans.common import (
     spec_of,
     table_events,
 )
-from mirrorlog.sources.feed import read_feed
 
 SHOP = "shopdb"
 SHOP_EU = "shopdb_eu"
@@ -37,44 +38,38 @@ SHOP_EU = "shopdb_eu"
 # ---------------------------------------------------------------- helpers
 
 
-def decoded_topic(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Every message of a table's topic decoded once: ids, times, positions,
-    both images and validity, without the raw content."""
-    raw = raw_messages(spark, data_dir, spec.topic)
-    return decode_messages(raw).select(
+def decode_for_merge(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Messages of one table decoded once: ids, times, positions, both images
+    and validity. Only messages that a merge cannot apply keep their raw
+    content, in ``rejected`` with the reason: ``malformed`` (not a decodable
+    change event) or ``null_key``."""
+    decoded = decode_messages(raw)
+    reason = F.when(~F.col("is_valid"), F.lit("malformed")).when(key_column(spec).isNull(), F.lit("null_key"))
+    rejected = F.when(~F.col("is_tombstone") & reason.isNotNull(), F.struct("key", "record_content", reason.alias("reason")))
+    return decoded.select(
         "topic", "partition", "offset", "create_time", "op", "ts_ms", "source_ts_ms", "commit_lsn", "change_lsn",
-        "event_serial_no", "before", "after", "is_valid", "is_tombstone",
+        "event_serial_no", "before", "after", "is_valid", "is_tombstone", rejected.alias("rejected"),
     )
 
 
-def set_aside(spark: SparkSession, data_dir: str, spec: TableSpec, decoded: DataFrame | None = None,
-              raw: DataFrame | None = None) -> DataFrame:
-    """Messages of a table's topic that a merge cannot apply, unchanged, with
-    a reason: ``malformed`` (not a decodable change event) or ``null_key``.
+def decoded_topic(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Every message of a table's topic, decoded for a merge."""
+    return decode_for_merge(raw_messages(spark, data_dir, spec.topic), spec)
 
-    Reasons come from the decoded messages; the raw messages are then picked
-    by id, so the JSON is not parsed a second time.
-    """
-    decoded = decoded if decoded is not None else decoded_topic(spark, data_dir, spec)
+
+def set_aside(decoded: DataFrame) -> DataFrame:
+    """The distinct messages that a merge cannot apply, unchanged, with a reason."""
     ids = ["topic", "partition", "offset"]
-    key = key_column(spec)
-    reason = F.when(~F.col("is_valid"), F.lit("malformed")).when(key.isNull(), F.lit("null_key"))
-    reasons = (
-        decoded.filter(~F.col("is_tombstone")).select(*ids, reason.alias("reason"))
-        .filter(F.col("reason").isNotNull()).dropDuplicates(ids)
-    )
-    raw = raw if raw is not None else read_feed(spark, data_dir).filter(F.col("topic") == F.lit(spec.topic))
-    raw = raw.select("topic", "partition", "offset", "create_time", "key", "record_content").dropDuplicates(ids)
-    return raw.join(reasons, ids, "inner")
+    return decoded.filter(F.col("rejected").isNotNull()).select(*ids, "create_time", "rejected.*").dropDuplicates(ids)
 
 
 def publish(spark: SparkSession, job: str, table: DataFrame, spec: TableSpec, aside: DataFrame | None = None,
             mode: str = "overwrite") -> DataFrame:
-    """Write a target (and its set-aside rows) into a new run folder."""
-    folder = run_folder(spark, job)
+    """Replace a table's lasting target, or append to it, and return the target.
+    Messages set aside go to a new folder of this run."""
     if aside is not None:
-        aside.write.mode("overwrite").parquet(f"{folder}/set_aside")
-    return write_table(table, f"{folder}/{spec.database}.{spec.schema}.{spec.table}", spec.names, mode)
+        aside.write.mode("overwrite").parquet(f"{run_folder(spark, job)}/set_aside")
+    return publish_version(table.select(*spec.names), target_folder(spark, spec.full_name), mode)
 
 
 def _bootstrap(spark, data_dir, spec):
@@ -92,7 +87,7 @@ def publish_merge(spark: SparkSession, data_dir: str, spec: TableSpec, job: str)
     try:
         valid = decoded.filter(F.col("is_valid"))
         target = apply.merge_changes(apply.bootstrap(valid, spec), valid, spec)
-        return publish(spark, job, target, spec, set_aside(spark, data_dir, spec, decoded))
+        return publish(spark, job, target, spec, set_aside(decoded))
     finally:
         decoded.unpersist()
 

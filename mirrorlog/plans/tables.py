@@ -8,14 +8,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorlog.functions.envelope import decode_messages
 from mirrorlog.functions.spec import TableSpec
 from mirrorlog.operators import apply
 from mirrorlog.operators.landing import land_batch, read_landing
 from mirrorlog.operators.schemas import evolve_spec
-from mirrorlog.operators.sinks import run_folder, write_table
+from mirrorlog.operators.sinks import run_folder, target_folder
+from mirrorlog.operators.versions import publish_version
 from mirrorlog.plans.common import CAPTURE_ORDER_SQL, COMMIT_ORDER_SQL, VALID_EVENTS_SQL, all_specs, catalog, raw_messages
-from mirrorlog.plans.replicas import decoded_topic, set_aside
+from mirrorlog.plans.replicas import decode_for_merge, decoded_topic, set_aside
 from mirrorlog.sources.feed import read_feed
 
 SUMMARY_SCHEMA = "database string, schema_name string, table_name string, status string, rows bigint, key_sum bigint"
@@ -54,7 +54,6 @@ def resync_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every captured table from its whole log in commit order,
     overwriting one target per table (named by database, schema and table).
     Tables without a declared key are rejected with status ``no_key``."""
-    folder = run_folder(spark, "resync_all")
     specs = captured_specs(spark, data_dir, all_specs(spark, data_dir))
 
     def rebuild(spec: TableSpec) -> DataFrame | None:
@@ -62,8 +61,7 @@ def resync_all(spark: SparkSession, data_dir: str) -> DataFrame:
         try:
             events = decoded.filter(F.col("is_valid"))
             spec = evolve_spec(spec, raw_messages(spark, data_dir, spec.topic), events)
-            return write_table(apply.resync(events, spec), f"{folder}/{spec.database}.{spec.schema}.{spec.table}",
-                               spec.names, mode="overwrite")
+            return publish_version(apply.resync(events, spec), target_folder(spark, spec.full_name))
         finally:
             decoded.unpersist()
 
@@ -89,14 +87,13 @@ def replicate_all(spark: SparkSession, data_dir: str) -> DataFrame:
             & (F.lower("landing_table") == spec.landing_table.lower())
             & (F.lower("topic") == spec.topic.lower())
         )
-        decoded = decode_messages(landed).drop("record_content").persist()
+        decoded = decode_for_merge(landed, spec).persist()
         try:
             events = decoded.filter(F.col("is_valid"))
             spec = evolve_spec(spec, landed.filter(F.col("record_content").isNotNull()), events)
             target = apply.merge_changes(apply.bootstrap(events, spec), events, spec)
-            base = f"{folder}/{spec.database}.{spec.schema}.{spec.table}"
-            set_aside(spark, data_dir, spec, decoded, raw=landed).write.mode("overwrite").parquet(f"{base}_set_aside")
-            return write_table(target, base, spec.names)
+            set_aside(decoded).write.mode("overwrite").parquet(f"{folder}/{spec.full_name}_set_aside")
+            return publish_version(target.select(*spec.names), target_folder(spark, spec.full_name))
         finally:
             decoded.unpersist()
 

@@ -23,8 +23,8 @@ from mirrorlog.streaming.landing import MESSAGE_ID, trigger_options
 
 def minute_lags(raw: DataFrame) -> DataFrame:
     """Per (database, table, minute): change events and the largest delay."""
-    ev = decode_messages(raw.dropDuplicates(MESSAGE_ID))
-    ev = ev.filter(F.col("is_valid") & F.col("op").isin(*CHANGE_OPS) & F.col("ts_ms").isNotNull())
+    ev = decode_messages(raw).filter(F.col("is_valid") & F.col("op").isin(*CHANGE_OPS) & F.col("ts_ms").isNotNull())
+    ev = ev.select(*MESSAGE_ID, "db", "table_name", "ts_ms", "source_ts_ms").dropDuplicates(MESSAGE_ID)
     return ev.groupBy(
         F.col("db").alias("database"), "table_name", wire.truncate_millis("ts_ms", 60_000).alias("minute")
     ).agg(F.count("*").alias("n_events"), F.max(F.col("ts_ms") - F.col("source_ts_ms")).alias("max_lag_ms"))

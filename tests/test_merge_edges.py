@@ -158,7 +158,7 @@ def test_declared_types_keep_sizes_and_ignore_case():
     assert spark_type_name("DATETIME2") == "timestamp_ntz"
     assert spark_type_name("money") == "decimal(19,4)"
     assert spark_type_name("nvarchar(max)") == "string" and max_length_of("nvarchar(max)") is None
-    assert spark_type_name("geography") is None
+    assert spark_type_name("geography") == "string" and spark_type_name("rowversion") is None
 
 
 def test_target_written_by_column_name(spark, tmp_path):
