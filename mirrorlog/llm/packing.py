@@ -28,7 +28,7 @@ GROUP_PIECES = 50_000
 #: Weights of the tokens, documents and attention cost in the choice of a piece.
 WEIGHTS = (1.0, 0.01, 0.1)
 #: Words whose ids a worker remembers at most.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 #: Kinds of bytes, numbered so that the product of two neighbours tells where to cut.
 _SPACE, _ALNUM, _SIGN, _OTHER = range(4)
@@ -51,6 +51,7 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only hold more memory
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.recent: dict[str, bytes] = {}
