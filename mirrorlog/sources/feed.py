@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,21 +88,29 @@ def from_offset(raw: DataFrame, start: str | int | dict = "earliest") -> DataFra
     """Messages at or after a start position, as a consumer started there sees them.
 
     ``start`` is ``earliest`` (everything), an int offset applied to every
-    partition, or ``{partition: offset}``.
+    partition, ``{partition: offset}`` or ``{topic: {partition: offset}}``.
+    Topics and partitions that a map does not list are not read.
     """
     if start == "earliest":
         return raw
     if isinstance(start, int):
         return raw.filter(F.col("offset") >= F.lit(start))
     if isinstance(start, dict):
-        cond = None
-        for p, o in start.items():
-            c = (F.col("partition") == F.lit(int(p))) & (F.col("offset") >= F.lit(int(o)))
-            cond = c if cond is None else (cond | c)
-        return raw.filter(cond) if cond is not None else raw.limit(0)
+        wanted = F.lit(False)
+        for name, position in start.items():
+            if isinstance(position, dict):
+                for partition, offset in position.items():
+                    wanted |= (F.col("topic") == name) & _from_position(partition, offset)
+            else:
+                wanted |= _from_position(name, position)
+        return raw.filter(wanted)
     raise ValueError(f"unsupported start position {start!r}")
 
 
+def _from_position(partition: int | str, offset: int) -> Column:
+    return (F.col("partition") == int(partition)) & (F.col("offset") >= int(offset))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when the path, in any file system that Spark reads, is a folder."""
     file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -22,6 +22,22 @@ def test_read_changes_from_files_and_offsets(spark, sf0001):
     assert per_partition.count() == want
 
 
+def test_start_positions_per_topic(spark, sf0001):
+    path = os.path.join(sf0001, "feed_messages.parquet")
+    orders, customers, stock = (f"ingestsrv1.shopdb.dbo.{t}" for t in ("orders", "customers", "stock"))
+    start = {orders: {0: 50}, customers: {"0": 10, "1": 0}}
+    got = read_changes(spark, path, [orders, customers, stock], start=start, fmt="parquet")
+    want = spark.read.parquet(path).filter(
+        f"(topic = '{orders}' AND partition = 0 AND offset >= 50)"
+        f" OR (topic = '{customers}' AND (partition = 0 AND offset >= 10 OR partition = 1))"
+    )
+    ids = ["topic", "partition", "offset"]
+    assert want.count() > 0
+    assert got.select(*ids).exceptAll(want.select(*ids)).isEmpty()
+    assert want.select(*ids).exceptAll(got.select(*ids)).isEmpty()
+    assert read_changes(spark, path, orders, start={}, fmt="parquet").isEmpty()
+
+
 def test_stream_of_changes_from_files(spark, sf0001):
     path = os.path.join(sf0001, "feed_messages.parquet")
     stream = read_changes(spark, os.path.dirname(path), ["ingestsrv1.shopdb.dbo.customers"], fmt="parquet",
