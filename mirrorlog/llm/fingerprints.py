@@ -3,7 +3,8 @@
 Every run of ``GRAM`` characters is hashed, and of each ``WINDOW`` neighbouring
 hashes the smallest is kept, the rightmost one on ties, with its position. Two
 texts that share ``GRAM + WINDOW - 1`` characters in a row therefore share a
-fingerprint entry, wherever the passage stands.
+fingerprint entry, wherever the passage stands. At 19 characters, this also
+holds for a text of 40 characters that keeps half of its content.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import DataFrame
 
 from mirrorlog.llm.texts import character_sums, mix, pieces
 
-GRAM = 20
-WINDOW = 60
+GRAM = 10
+WINDOW = 10
+#: Rows whose fingerprints a task writes at once.
+ROWS = 256
 #: Hashes that are compared with their place in one 64-bit number: 40 bits of hash, 24 of place.
 _SPAN = 1 << 24
 
@@ -80,7 +83,8 @@ def compare_fingerprints(texts: DataFrame, others: list[str], keep: list[str] |
     kept = ["doc_id", *(keep or [])]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Fingerprints are longer than their texts, so only those of a few rows are held at a time.
+        for batch in (whole.slice(row, ROWS) for whole in batches for row in range(0, len(whole), ROWS)):
             prints = [list(_entries(column)) for column in batch.columns[len(kept) :]]
             written = [pa.array([p.tobytes().hex() for p in column], pa.string()) for column in prints]
             alike = [pa.array([likeness(a, b) for a, b in zip(prints[0], column, strict=True)], pa.float64()) for column in prints[1:]]

@@ -122,3 +122,14 @@ def test_a_long_shared_passage_is_always_met(spark):
     assert all(found[i].other_likeness > 0 for i in range(30))
     assert [found[i].other_likeness for i in (90, 91, 92)] == [1.0, 1.0, 0.0]
     assert found[91].fingerprint == found[91].other_fingerprint and found[90].fingerprint == ""
+
+
+def test_short_texts_that_keep_half_are_told_from_unrelated_ones(spark):
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrst uvwxyz") for _ in range(n))  # noise that the test makes up
+    rows = []
+    for n in range(40, 161):
+        text = letters(n)
+        rows.append((n, text, text[: n - n // 2] + letters(n // 2), letters(n)))
+    found = compare_fingerprints(spark.createDataFrame(rows, "doc_id long, text string, edited string, next string"), ["edited", "next"]).collect()
+    assert len(found) == 121 and all(r.edited_likeness > 0 and r.next_likeness == 0 for r in found)
