@@ -49,10 +49,10 @@ SPAN = "struct<start: int, rank: int, kind: string, end: int>"
 
 
 def trigram_index(docs: DataFrame, grams: list[str]) -> DataFrame:
-    """Postings ``gram, doc_id`` of the given lower-case trigrams in ``doc_id, text`` rows."""
+    """Postings ``doc_id, gram`` of the given lower-case trigrams in ``doc_id, text`` rows, each once however many rows share an id."""
     folded = docs.select("doc_id", F.lower("text").alias("folded"))
     present = F.array_compact(F.array(*[F.when(F.contains("folded", F.lit(g)), g) for g in grams]))
-    return folded.select("doc_id", F.explode(present).alias("gram"))
+    return folded.select("doc_id", F.explode(present).alias("gram")).distinct()
 
 
 def candidates(index: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:

@@ -52,6 +52,17 @@ def test_spans_of_secrets(spark):
     assert clean[0] == "é😀 [secret]' x" and clean[8] == "[secret]" and clean[1] == texts[1] and clean[6] is None
 
 
+def test_secrets_of_rows_that_share_an_id(spark):
+    # Made-up credentials.
+    texts = ["password = abcdef1", "password = abcdef1", "token: abcdef2", "nothing here", "AKIA" + "B" * 16]
+    docs = spark.createDataFrame([(i, t) for i in (7, None) for t in texts], "doc_id long, text string")
+    found = [(r.doc_id, r.text, [s.kind for s in r.secrets]) for r in secrets.find_secrets(docs).collect()]
+    kinds = [["assign"], ["assign"], ["assign"], [], ["access"]]
+    assert sorted(found, key=str) == sorted(((i, t, k) for i in (7, None) for t, k in zip(texts, kinds, strict=True)), key=str)
+    clean = [r.text for r in secrets.redact_secrets(docs).collect()]
+    assert sorted(clean) == sorted(["[secret]"] * 8 + ["nothing here"] * 2)
+
+
 def test_trigram_queries_are_necessary():
     assert trigram_query("[0-9a-f]+") is None and trigram_query("(ab|abc)d?") is None
     for pattern, text in ((r"api_?key\s*=", "apikey ="), ("(foo|ba[rz])qux+", "bazquxx"), ("(abc)*defg", "defg"), ("x(abcd)+y", "xabcdabcdy")):
