@@ -121,6 +121,14 @@ def test_audit_names_the_records_that_differ(spark):
     assert {(f.record_id, len(f.found)) for f in found} == {(7, 3), (30, 2)}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark, sf001):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(30)) for w in ("red", "green", "blue"))
+    rows = [(5, first), (5, first), (3, first), (None, first), (None, second), (None, second), (3, third), (9, third + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(3, first), (None, second), (3, third)], key=str)
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark, sf001, docs):
     odd = spark.createDataFrame([(-1, None, None, None, None), (-2, "12 34", None, None, None)], docs.schema)
     kept = docs.union(odd).withColumn("rejected", docs["doc_id"])
