@@ -26,10 +26,14 @@ def record_hashes(records: DataFrame) -> DataFrame:
     return records.select("replica", "archive", "record_id", F.octet_length(content).cast("long").alias("length"), F.sha2(content, 256).alias("hash"))
 
 
-def archive_index(hashes: DataFrame, replica: str) -> DataFrame:
-    """``archive, record_id, offset`` of the records of one replica, written in the order of their ids."""
+def archive_index(hashes: DataFrame, primary: str) -> DataFrame:
+    """``archive, record_id, offset`` of the records that any replica holds, written in the order of their ids.
+
+    A record is as long as in the ``primary`` replica or, where that one lacks it, as its shortest copy.
+    """
     order = Window.partitionBy("archive").orderBy("record_id").rowsBetween(Window.unboundedPreceding, -1)
-    written = hashes.where(F.col("replica") == replica).dropDuplicates(["archive", "record_id"])
+    own = F.min(F.when(F.col("replica") == primary, F.col("length")))
+    written = hashes.groupBy("archive", "record_id").agg(F.coalesce(own, F.min("length")).alias("length"))
     return written.select("archive", "record_id", F.coalesce(F.sum("length").over(order), F.lit(0)).alias("offset"))
 
 
@@ -50,10 +54,11 @@ def audit_replicas(records: DataFrame, index: DataFrame | None = None, primary:
 
     ``records`` has ``replica, archive, record_id, record``; other columns are
     ignored. ``index`` gives the ``offset`` of each record; without it, the
-    offsets follow from the ``primary`` replica (default: the first by name).
+    offsets follow from the records of all replicas, with the lengths of the
+    ``primary`` one (default: the first by name) where it has them.
     ``found`` lists each replica that holds the record with its length and
     SHA-256, so a replica that is not listed has lost it. Rows without a
-    replica, archive or record id, and records that the index does not list,
+    replica, archive or record id, and records that a given index does not list,
     are not audited. Copies of a record in one replica are hashed together.
     One replica alone, or an empty table, has no disagreement.
     """

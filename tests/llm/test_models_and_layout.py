@@ -121,6 +121,15 @@ def test_audit_names_the_records_that_differ(spark):
     assert {(f.record_id, len(f.found)) for f in found} == {(7, 3), (30, 2)}
 
 
+def test_audit_names_records_that_the_first_replica_lacks(spark):
+    # Made-up damage: a has lost a record and a whole archive, and holds another record with a wrong text; b has lost one too.
+    rows = [(r, f"arc{i % 3}", i, f"record {i}" * 9000) for r in "ab" for i in range(60)]
+    rows = [(r, a, i, "damaged" if (r, i) == ("a", 7) else t) for r, a, i, t in rows if (r, i) not in (("a", 30), ("b", 31)) and (r, a) != ("a", "arc2")]
+    found = fixity.audit_replicas(spark.createDataFrame(rows, "replica string, archive string, record_id long, record string")).collect()
+    lost = {(i, "b") for i in range(60) if i % 3 == 2 or i == 30}
+    assert {(f.record_id, "".join(c.replica for c in f.found)) for f in found} == lost | {(7, "ab"), (31, "a")}
+
+
 def test_one_row_of_each_group_of_copies_stays(spark, sf001):
     first, second, third = (" ".join(f"{w}{i}" for i in range(30)) for w in ("red", "green", "blue"))
     rows = [(5, first), (5, first), (3, first), (None, first), (None, second), (None, second), (3, third), (9, third + " more")]
