@@ -25,7 +25,9 @@ CENTROIDS = 4
 #: A text is too far away below this share of the least similarity that the sample's own texts have.
 REJECT_SHARE = 0.5
 #: Texts with fewer letters hold too few trigrams to be told from a foreign language.
-REJECT_LETTERS = 200
+REJECT_LETTERS = 60
+#: The least similarity is learned from sample texts with as many letters, as long as there are any: one odd short text would let every language pass.
+LEARN_LETTERS = 200
 #: How sharply a lead in cosine turns into a score.
 SHARPNESS = 12.0
 UNKNOWN = "und"
@@ -111,7 +113,8 @@ def fit_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, centroids:
     if not found:
         return LanguageModel((), weights, np.zeros((0, DIMENSIONS), np.float32), 0.0)
     centres = np.concatenate(found).astype(np.float32)
-    long = counts.sum(axis=1) >= REJECT_LETTERS
+    letters = counts.sum(axis=1)
+    long = letters >= (LEARN_LETTERS if letters.max() >= LEARN_LETTERS else REJECT_LETTERS)
     nearest = (vectors @ centres.T).max(axis=1)[long]
     return LanguageModel(tuple(languages), weights, centres, REJECT_SHARE * float(nearest.min()) if len(nearest) else 0.0)
 

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -34,6 +35,20 @@ def test_languages_on_held_out_texts(spark, docs, sf001):
     assert {r.lang_pred for r in language.predict_languages(docs.limit(5), nothing).collect()} == {"und"}
 
 
+def test_short_texts_in_unknown_languages_are_rejected(spark, docs):
+    foreign = [
+        "Сегодня утром мы долго ждали поезд на вокзале",
+        "Σήμερα το πρωί περιμέναμε πολλή ώρα το τρένο",
+        "Dzisiaj rano długo czekaliśmy na pociąg na starym dworcu, a potem postanowiliśmy pójść pieszo",
+        "Tänä aamuna odotimme pitkään junaa vanhalla asemalla ja päätimme sitten kävellä kaupunkiin",
+    ]
+    letters = F.length(F.regexp_replace("text", "[^A-Za-z]", ""))
+    known = [r.text for r in docs.where(letters.between(60, 190)).select("text").collect()]
+    texts = spark.createDataFrame(list(enumerate(foreign + known)), "doc_id long, text string")
+    found = language.predict_languages(texts, language.fit_languages(docs)).orderBy("doc_id").collect()
+    assert known and [r.rejected for r in found] == [True] * len(foreign) + [False] * len(known)
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     found = quality.score_documents(spark, sf001).where("held_out").join(labels, "doc_id").collect()
