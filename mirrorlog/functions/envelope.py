@@ -7,6 +7,8 @@ explicit schema, into flat columns. Row images are parsed as
 ``map<string,string>`` so that a single parser serves every table and every
 schema version: a value keeps its raw JSON text (numbers as written, strings
 unescaped) and is typed later against the declared table definition.
+``times_in_micros`` brings times that a message counts in other units to
+microseconds before that.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mirrorlog.functions import wire
+
 # Operations a change event may carry: snapshot read, create, update, delete.
 OPS = ("r", "c", "u", "d")
 CHANGE_OPS = ("c", "u", "d")
@@ -114,8 +118,9 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     Keeps every input row and column (no deduplication, no filtering) and adds:
     ``op, ts_ms, source_ts_ms, server, db, schema_name, table_name,
     commit_lsn, change_lsn, event_serial_no, snapshot, before, after,
-    has_source, is_tombstone, is_valid``. ``is_valid`` holds when the content
-    is a JSON object whose payload carries a known operation.
+    transaction_id, total_order, data_collection_order, has_source,
+    is_tombstone, is_valid``. ``is_valid`` holds when the content is a JSON
+    object whose payload carries a known operation.
     """
     # Read as the only element of an array: text after the object is then an error or a second element.
     parsed = F.from_json(F.concat(F.lit("["), F.col("record_content"), F.lit("]")), T.ArrayType(ENVELOPE))
@@ -136,12 +141,43 @@ def decode_messages(raw: DataFrame) -> DataFrame:
         source.getField("snapshot").alias("snapshot"),
         payload.getField("before").alias("before"),
         payload.getField("after").alias("after"),
+        payload.getField("transaction").getField("id").alias("transaction_id"),
+        payload.getField("transaction").getField("total_order").alias("total_order"),
+        payload.getField("transaction").getField("data_collection_order").alias("data_collection_order"),
         source.isNotNull().alias("has_source"),
         F.col("record_content").isNull().alias("is_tombstone"),
         F.coalesce(payload.getField("op").isin(*OPS), F.lit(False)).alias("is_valid"),
     )
 
 
+# Semantic names, in the embedded schema, of times that are not counted in microseconds.
+MILLIS_TIMES = ("io.debezium.time.Time", "io.debezium.time.Timestamp")
+NANOS_TIMES = ("io.debezium.time.NanoTime", "io.debezium.time.NanoTimestamp")
+
+
+def times_in_micros(events: DataFrame) -> DataFrame:
+    """Decoded events whose images count every time in microseconds.
+
+    The unit of a time is a matter of each message: its embedded schema names
+    it. Only messages that name another unit have that schema parsed. Needs
+    ``record_content``; values that are not numbers stay as they are.
+    """
+    other_unit = F.col("record_content").rlike(r'time\.(Nano)?Time(stamp)?"')
+    layouts = F.from_json("record_content", EMBEDDED_SCHEMA).getField("schema").getField("fields")
+
+    def image(name: str) -> Column:
+        fields = F.get(F.filter(layouts, lambda part: part["field"] == name), F.lit(0)).getField("fields")
+
+        def in_micros(column: Column, value: Column) -> Column:
+            kind = F.get(F.filter(fields, lambda f: f["field"] == column), F.lit(0)).getField("name")
+            micros = F.when(kind.isin(*MILLIS_TIMES), wire.micros_of(value, "millis")).when(kind.isin(*NANOS_TIMES), wire.micros_of(value, "nanos"))
+            return F.coalesce(micros.cast("string"), value)
+
+        return F.when(other_unit, F.transform_values(name, in_micros)).otherwise(F.col(name)).alias(name)
+
+    return events.select(*[image(c) if c in ("before", "after") else F.col(c) for c in events.columns])
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message id (topic, partition, offset).
 

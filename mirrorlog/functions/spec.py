@@ -81,8 +81,8 @@ class TableSpec:
         raise KeyError(name)
 
     def with_overrides(self, overrides: dict[str, str]) -> TableSpec:
-        """Replace declared types of some columns (e.g. for unknown types)."""
-        cols = tuple(replace(c, declared=overrides.get(c.name, c.declared)) for c in self.columns)
+        """Replace declared types, by column name or by base type (``{"datetimeoffset": "nvarchar(64)"}``)."""
+        cols = tuple(replace(c, declared=overrides.get(c.name, overrides.get(parse_declared(c.declared)[0], c.declared))) for c in self.columns)
         return replace(self, columns=cols)
 
     def with_extra_columns(self, extra: list[ColumnSpec]) -> TableSpec:

@@ -9,12 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorlog.functions.envelope import CHANGE_OPS, decode_messages, distinct_messages
+from mirrorlog.functions.envelope import CHANGE_OPS, decode_messages, distinct_messages, times_in_micros
 from mirrorlog.functions.spec import TableSpec
 from mirrorlog.sources.catalog import table_spec, table_specs
 from mirrorlog.sources.feed import read_feed, read_table
 
 
+# The feed that carries transaction metadata, and the journal of applied micro-batches.
+OPS_FEED = "ops_messages"
+JOURNAL = "replica_batches"
+
+
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "table_defs")
 
@@ -39,6 +44,15 @@ def raw_messages(spark: SparkSession, data_dir: str, topic: str | None = None) -
     return raw
 
 
+def both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw messages of both feeds: the shops' and the field operations'."""
+    return read_feed(spark, data_dir).unionByName(read_table(spark, data_dir, OPS_FEED))
+
+
+def both_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog(spark, data_dir).unionByName(read_table(spark, data_dir, "ops_defs"))
+
+
 def events_of(raw: DataFrame, topic: str | None = None, distinct: bool = True) -> DataFrame:
     """Valid decoded events, optionally of one topic.
 
@@ -57,7 +71,9 @@ def table_events(spark: SparkSession, data_dir: str, spec: TableSpec, distinct:
     ``distinct=False`` keeps copies of a delivery; max-per-key and distinct
     operators give the same result either way and save a shuffle.
     """
-    return events_of(read_feed(spark, data_dir), spec.topic, distinct)
+    raw = raw_messages(spark, data_dir, spec.topic)
+    events = times_in_micros(decode_messages(raw)).filter(F.col("is_valid"))
+    return distinct_messages(events) if distinct else events
 
 
 def change_events(events: DataFrame) -> DataFrame:
@@ -93,12 +109,18 @@ WITH msg AS (
          TRY_CAST(json_extract_string(j, '$.payload.source.event_serial_no') AS BIGINT) AS event_serial_no,
          json_extract_string(j, '$.payload.source.snapshot') AS snapshot,
          json_extract(j, '$.payload.before') AS before_img,
-         json_extract(j, '$.payload.after') AS after_img
+         json_extract(j, '$.payload.after') AS after_img,
+         json_extract_string(j, '$.payload.transaction.id') AS transaction_id,
+         TRY_CAST(json_extract_string(j, '$.payload.transaction.total_order') AS BIGINT) AS total_order,
+         TRY_CAST(json_extract_string(j, '$.payload.transaction.data_collection_order') AS BIGINT) AS data_collection_order
   FROM js
   WHERE json_extract_string(j, '$.payload.op') IN ('r', 'c', 'u', 'd')
 )
 """
 
+BOTH_FEEDS_SQL = VALID_EVENTS_SQL.replace("FROM feed_messages", "FROM (FROM feed_messages UNION ALL BY NAME FROM ops_messages)")
+OPS_EVENTS_SQL = VALID_EVENTS_SQL.replace("FROM feed_messages", "FROM ops_messages")
+
 # Newest first in capture order and in commit order, as SQL ORDER BY lists.
 CAPTURE_ORDER_SQL = (
     'ts_ms DESC NULLS LAST, source_ts_ms DESC NULLS LAST, commit_lsn DESC NULLS LAST, '

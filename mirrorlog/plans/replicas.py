@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorlog.functions import wire
-from mirrorlog.functions.envelope import decode_messages
+from mirrorlog.functions.envelope import decode_messages, times_in_micros
 from mirrorlog.functions.order import order_fields
 from mirrorlog.functions.spec import TableSpec, key_column
 from mirrorlog.operators import apply
 from mirrorlog.operators.schemas import evolve_spec
-from mirrorlog.operators.sinks import cut_lineage, run_folder, target_folder
-from mirrorlog.operators.versions import publish_version
+from mirrorlog.operators.sinks import cut_lineage, run_folder, target_folder, write_table
+from mirrorlog.operators.versions import publish_version, read_latest
 from mirrorlog.plans.common import (
     CAPTURE_ORDER_SQL,
     COMMIT_ORDER_SQL,
@@ -43,7 +43,7 @@ def decode_for_merge(raw: DataFrame, spec: TableSpec) -> DataFrame:
     and validity. Only messages that a merge cannot apply keep their raw
     content, in ``rejected`` with the reason: ``malformed`` (not a decodable
     change event) or ``null_key``."""
-    decoded = decode_messages(raw)
+    decoded = times_in_micros(decode_messages(raw))
     reason = F.when(~F.col("is_valid"), F.lit("malformed")).when(key_column(spec).isNull(), F.lit("null_key"))
     rejected = F.when(~F.col("is_tombstone") & reason.isNotNull(), F.struct("key", "record_content", reason.alias("reason")))
     return decoded.select(
@@ -72,6 +72,11 @@ def publish(spark: SparkSession, job: str, table: DataFrame, spec: TableSpec, as
     return publish_version(table.select(*spec.names), target_folder(spark, spec.full_name), mode)
 
 
+def current_target(spark: SparkSession, spec: TableSpec) -> DataFrame | None:
+    """The published target of a table, None when there is none yet."""
+    return read_latest(spark, target_folder(spark, spec.full_name))
+
+
 def _bootstrap(spark, data_dir, spec):
     return apply.bootstrap(table_events(spark, data_dir, spec, distinct=False), spec)
 
@@ -80,6 +85,13 @@ def _resync(spark, data_dir, spec):
     return apply.resync(table_events(spark, data_dir, spec, distinct=False), spec)
 
 
+def merged_copy(spark: SparkSession, data_dir: str, spec: TableSpec, job: str) -> DataFrame:
+    """The table that ``publish_merge`` would publish, written to a work folder
+    for reports; the target stays as it is."""
+    events = table_events(spark, data_dir, spec, distinct=False)
+    return write_table(apply.merge_changes(apply.bootstrap(events, spec), events, spec), run_folder(spark, job), spec.names)
+
+
 def publish_merge(spark: SparkSession, data_dir: str, spec: TableSpec, job: str) -> DataFrame:
     """Bootstrap plus one batch of all changes, written with its set-aside
     messages. The topic is decoded once and kept for the three uses."""

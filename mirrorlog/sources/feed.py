@@ -118,22 +118,26 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A named table of a data folder as a streaming file source.
 
     A table stored as a folder of files is followed as that folder; a table
     stored as one file is followed through its parent folder with a name
-    filter. ``max_files_per_trigger`` bounds each micro-batch.
+    filter. ``max_files_per_trigger`` or ``max_bytes_per_trigger`` bounds each
+    micro-batch; a batch takes one file at least.
     """
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def stream_feed(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_feed(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The feed of raw messages as a stream (every delivery, copies included)."""
-    return stream_table(spark, data_dir, "feed_messages", RAW_SCHEMA, max_files_per_trigger)
+    return stream_table(spark, data_dir, "feed_messages", RAW_SCHEMA, max_files_per_trigger, max_bytes_per_trigger)

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("feed_messages", "table_defs", "ct_customers", "src_customers", "src_orders")
+TABLES = ("feed_messages", "table_defs", "ct_customers", "src_customers", "src_orders", "ops_messages", "ops_defs", "replica_batches")
 
 
 def data_root() -> str:

@@ -213,3 +213,13 @@ def test_bucketed_batch_replay_and_emptied_bucket(spark):
     assert table() == []
     run(spark.createDataFrame(creates[:2], RAW_SCHEMA), 2)
     assert table() == [(1, "n", 1), (2, "n", 2)]
+
+
+def test_landing_flushes_by_size(spark, sf0001, monkeypatch):
+    """Files beyond the size limit wait for the next micro-batch."""
+    folder = _split_feed(spark, sf0001, [[d] for d in range(1, 5)])
+    monkeypatch.setattr(streams, "FLUSH_BYTES", 1000)
+    out = tempfile.mkdtemp(prefix="landing-")
+    streams.land(spark, folder, out)
+    batches = [f for f in os.listdir(f"{out}/_checkpoints/landing/commits") if f.isdigit()]
+    assert len(batches) >= 4
