@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from mirrorlog.llm.sentence_pieces import MARKER, read_model
-from mirrorlog.llm.texts import pieces
+from mirrorlog.llm.texts import expand, pieces
 from mirrorlog.operators.sinks import run_folder, write_table
 
 #: How the byte-level tokenizer splits a text before it merges bytes.
@@ -97,7 +97,7 @@ class Vocabulary:
         return Tokens(ids, np.array([len(ids) for ids in lists], np.int64), np.cumsum(self.lengths[ids]))
 
     def text(self, ids: np.ndarray) -> np.ndarray:
-        return self.content[_expand(self.lengths, ids)]
+        return self.content[expand(self.lengths, ids)]
 
 
 def _only(tokens: Tokens, words: np.ndarray, vocabulary: Vocabulary) -> Tokens:
@@ -185,12 +185,6 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray,
     return words.dictionary, words.indices.to_numpy().astype(np.int64), np.searchsorted(starts, offsets)
 
 
-def _expand(sizes: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Places of the items of each coded entry in a list of all entries' items."""
-    lengths, firsts = sizes[codes], np.cumsum(sizes) - sizes
-    return np.arange(lengths.sum()) + np.repeat(firsts[codes] - np.cumsum(lengths) + lengths, lengths)
-
-
 _aligners: dict[int, Aligner] = {}
 
 
@@ -221,7 +215,7 @@ def align_texts(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
                 joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), table.groups.take(pa.array(codes))), "")
                 groups = pc.if_else(pa.array(exact), pc.binary_slice(joined.cast(pa.binary()), 0, -1).cast(pa.string()), "")
                 # Once per text and pair, with the number of its links.
-                held = np.repeat(text, table.n_links[codes]).astype(np.uint64) << np.uint64(32) | table.pairs[_expand(table.n_links, codes)]
+                held = np.repeat(text, table.n_links[codes]).astype(np.uint64) << np.uint64(32) | table.pairs[expand(table.n_links, codes)]
                 once, times = np.unique(held[np.repeat(exact[text], table.n_links[codes])], return_counts=True)
                 cuts = np.searchsorted(once, np.arange(n + 1).astype(np.uint64) << np.uint64(32))
                 once, times = once.astype(np.uint32), times.astype(np.uint32)

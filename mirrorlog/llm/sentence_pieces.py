@@ -3,8 +3,8 @@
 Pieces of such a model never reach across a white-space marker: a marker can
 only begin a piece. A text therefore falls into marked words (a run of spaces
 and the word after it) that can be encoded on their own. Each distinct marked
-word is segmented once and remembered in a table; a text's ids are its words'
-ids, joined back by position. Models that break this rule are refused.
+word of a run of texts is segmented once, into a table; a text's ids are its
+words' ids, joined back by position. Models that break this rule are refused.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from mirrorlog.llm.texts import pieces
+from mirrorlog.llm.texts import expand, pieces
 
 MARKER = "▁"
-#: Marked words that a worker remembers at most, and the longest that it remembers, in bytes.
-REMEMBERED_WORDS = 200_000
-LONGEST_WORD = 64
+#: Bytes of text that share a table of words.
+RUN_BYTES = 4 << 20
+#: Texts that are decoded together.
+DECODED_ROWS = 256
 
 
-class WordTable:
-    """Ids of marked words under one model."""
+class WordEncoder:
+    """Encodes texts by their distinct marked words under one model."""
 
     def __init__(self, model: bytes) -> None:
         self.model = SentencePieceProcessor(model_proto=model)
@@ -36,20 +38,7 @@ class WordTable:
         alone, marked = self.model.encode("a"), self.model.encode("a ")
         if any(re.search(f"[^{MARKER}]{MARKER}", n) for n in names) or marked[: len(alone)] != alone or self.model.encode("  a") == alone:
             raise ValueError("this model joins or drops white space, so its words cannot be encoded one by one")
-        self.blank = np.array(marked[len(alone) :], np.int32).tobytes()
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each of some distinct words, given without the marker that begins them."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
-        found = {w: np.array(ids, np.int32).tobytes() for w, ids in zip(new, self.model.encode(new, num_threads=1), strict=True)}
-        if "" in found:
-            found[""] = self.blank
-        out = [found[w] if w in found else self.known[w] for w in words]
-        self.known.update((w, ids) for w, ids in found.items() if len(w) <= LONGEST_WORD)
-        return out
+        self.blank = marked[len(alone) :]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a run of texts, and the bounds of each text in them."""
@@ -75,24 +64,23 @@ class WordTable:
         before = np.concatenate(([0], np.cumsum(kept)))
         bounds = np.append(before[starts], before[-1]).astype(np.int32)
         words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data[kept])]).dictionary_encode()
-        table = self.ids(words.dictionary.to_pylist())
-        ids, codes = np.frombuffer(b"".join(table), np.int32), words.indices.to_numpy()
-        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
-        lengths = sizes[codes]
-        ends = np.concatenate(([0], np.cumsum(lengths)))
-        joined = ids[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], lengths)]
-        return joined, ends[np.searchsorted(starts, offsets)]
+        # An empty word is a marker alone.
+        distinct = words.dictionary.to_pylist()
+        table = [ids if word else self.blank for word, ids in zip(distinct, self.model.encode(distinct, num_threads=1), strict=True)]
+        sizes, codes = np.fromiter(map(len, table), np.int64, len(table)), words.indices.to_numpy()
+        ids = np.fromiter(chain.from_iterable(table), np.int32, sizes.sum())[expand(sizes, codes)]
+        return ids, np.concatenate(([0], np.cumsum(sizes[codes])))[np.searchsorted(starts, offsets)]
 
 
-_tables: dict[int, WordTable] = {}
+_encoders: dict[int, WordEncoder] = {}
 
 
-def word_table(model: bytes) -> WordTable:
-    """The worker's table for a model, kept for its next tasks."""
+def _encoder(model: bytes) -> WordEncoder:
+    """The worker's encoder for a model, kept for its next tasks."""
     name = hash(model)
-    if name not in _tables:
-        _tables[name] = WordTable(model)
-    return _tables[name]
+    if name not in _encoders:
+        _encoders[name] = WordEncoder(model)
+    return _encoders[name]
 
 
 def read_model(spark: SparkSession, path: str) -> bytes:
@@ -110,8 +98,8 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in pieces(batch.column(1)):
-                ids, bounds = word_table(shared.value).encode(data, offsets)
+            for row, data, offsets in pieces(batch.column(1), RUN_BYTES):
+                ids, bounds = _encoder(shared.value).encode(data, offsets)
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(offsets) - 1), lists], ["doc_id", "ids"])
 
@@ -126,9 +114,10 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [[] if i is None else i for i in batch.column("ids").to_pylist()]
-            texts = word_table(shared.value).model.decode(ids, num_threads=1) if ids else []
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*columns, "text"])
+            for row in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(row, DECODED_ROWS)
+                texts = _encoder(shared.value).model.decode([ids or [] for ids in part.column("ids").to_pylist()], num_threads=1)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*columns, "text"])
 
     return encoded.select(*columns).mapInArrow(decode, schema)
 

@@ -56,6 +56,12 @@ def pieces(column: pa.Array, limit: int = PIECE_BYTES, rows: int = 4096) -> Iter
         row = end
 
 
+def expand(sizes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Places of the items of each coded entry, where all entries' items stand in one list."""
+    lengths, firsts = sizes[codes], np.cumsum(sizes) - sizes
+    return np.arange(lengths.sum()) + np.repeat(firsts[codes] - np.cumsum(lengths) + lengths, lengths)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit result."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
