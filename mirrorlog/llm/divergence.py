@@ -106,19 +106,24 @@ def _source_pairs(rates: DataFrame, groups: DataFrame, terms: int) -> DataFrame:
     """
     buckets = max(1, terms // BUCKET_TERMS)
     block = F.floor(F.col("number") / BLOCK_SOURCES)
+    columns = ["lang", "bucket", "term", "number", "sources", "rate", "base"]
+    # A row without a term names each source to every bucket, also where it holds none of the terms.
+    every = groups.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).alias("bucket"))
+    every = every.where("terms > 0").withColumns({"term": F.lit(None).cast("string"), "rate": F.col("base")})
     placed = (
-        rates.withColumn("block", block).withColumn("blocks", F.floor((F.col("sources") - 1) / BLOCK_SOURCES))
-        .withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)))
+        rates.withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets))).select(*columns).unionByName(every.select(*columns))
+        .withColumn("block", block).withColumn("blocks", F.floor((F.col("sources") - 1) / BLOCK_SOURCES))
         .select("lang", "bucket", "term", "number", "rate", "base", "block", F.explode(F.expr("sequence(0L, blocks)")).alias("other"))
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     )
 
     def compare(table: pa.Table) -> pa.Table:
         numbers, first, source = np.unique(table["number"].to_numpy(), return_index=True, return_inverse=True)
-        term = table["term"].combine_chunks().dictionary_encode().indices.to_numpy() if table.num_rows else np.zeros(0, np.int64)
+        named = table["term"].is_valid().to_numpy()
+        terms = table["term"].drop_null().combine_chunks().dictionary_encode()
         base = table["base"].to_numpy()[first]
-        held = np.repeat(base[:, None], term.max() + 1, axis=1)
-        held[source, term] = table["rate"].to_numpy()
+        held = np.repeat(base[:, None], len(terms.dictionary), axis=1)
+        held[source[named], terms.indices.to_numpy()] = table["rate"].to_numpy()[named]
         low, high = table["low"][0].as_py(), table["high"][0].as_py()
         left, right, sums = [], [], []
         for i in np.flatnonzero(numbers // BLOCK_SOURCES == low):

@@ -26,6 +26,15 @@ def record_hashes(records: DataFrame) -> DataFrame:
     return records.select("replica", "archive", "record_id", F.octet_length(content).cast("long").alias("length"), F.sha2(content, 256).alias("hash"))
 
 
+def combined_copies(hashes: DataFrame) -> DataFrame:
+    """One hash per replica and record: of the number of its copies and the sums of their hashes.
+
+    The sums do not depend on the order of the copies and add up before the shuffle.
+    """
+    words = [F.sum(F.conv(F.substring("hash", 1 + 15 * i, 15), 16, 10).cast("decimal(38,0)")).cast("string") for i in range(4)]
+    return hashes.groupBy("replica", "archive", "record_id").agg(F.sha2(F.concat_ws(":", F.count("*").cast("string"), *words), 256).alias("hash"))
+
+
 def archive_index(hashes: DataFrame, primary: str) -> DataFrame:
     """``archive, record_id, offset`` of the records that any replica holds, written in the order of their ids.
 
@@ -56,10 +65,11 @@ def audit_replicas(records: DataFrame, index: DataFrame | None = None, primary:
     ignored. ``index`` gives the ``offset`` of each record; without it, the
     offsets follow from the records of all replicas, with the lengths of the
     ``primary`` one (default: the first by name) where it has them.
-    ``found`` lists each replica that holds the record with its length and
-    SHA-256, so a replica that is not listed has lost it. Rows without a
+    ``found`` lists each replica that holds the record with its length,
+    SHA-256 and number of copies, so a replica that is not listed has lost it. Rows without a
     replica, archive or record id, and records that a given index does not list,
-    are not audited. Copies of a record in one replica are hashed together.
+    are not audited. All copies of a record in one replica count together: a
+    replica with one copy more, or with another one, disagrees.
     One replica alone, or an empty table, has no disagreement.
     """
     spark = records.sparkSession
@@ -67,7 +77,7 @@ def audit_replicas(records: DataFrame, index: DataFrame | None = None, primary:
     replicas = sorted(r.replica for r in hashes.select("replica").distinct().collect())
     if index is None:
         index = archive_index(hashes, primary or (replicas[0] if replicas else ""))
-    leaves = write_table(hashes.join(index, ["archive", "record_id"]), run_folder(spark, "archive_leaves"))
+    leaves = write_table(combined_copies(hashes).join(index, ["archive", "record_id"]), run_folder(spark, "archive_leaves"))
 
     def differing(nodes: DataFrame, *by: str) -> DataFrame:
         alike = (F.min("hash") == F.max("hash")) & (F.count_distinct("replica") == len(replicas))
@@ -80,5 +90,6 @@ def audit_replicas(records: DataFrame, index: DataFrame | None = None, primary:
         suspects = differing(inside, "archive", "node")
     inside = leaves.withColumn("node", F.shiftright("offset", LEAF_BITS)).join(suspects, ["archive", "node"], "left_semi")
     broken = differing(inside, "archive", "record_id", "offset")
-    listed = F.array_sort(F.collect_list(F.struct("replica", "length", "hash"))).alias("found")
-    return inside.join(broken, ["archive", "record_id", "offset"], "left_semi").groupBy("archive", "record_id", "offset").agg(listed)
+    copies = hashes.join(broken, ["archive", "record_id"]).groupBy("archive", "record_id", "offset", "replica", "length", "hash").agg(F.count("*").alias("copies"))
+    listed = F.array_sort(F.collect_list(F.struct("replica", "length", "hash", "copies"))).alias("found")
+    return copies.groupBy("archive", "record_id", "offset").agg(listed)

@@ -30,6 +30,8 @@ VALUES = 5
 PERCENT = 75
 #: Shingles that one comparing task holds of each of its two blocks.
 BLOCK_SHINGLES = 1 << 20
+#: Tasks that look up the smallest id of one large group.
+SALTS = 32
 #: Members compared with all others before the largest component so far is fixed.
 PIVOTS = 8
 
@@ -179,9 +181,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     digests = write_table(docs.mapInArrow(_digest, "id long, n_shingles long, node long, signature binary"), run_folder(docs.sparkSession, "near_dedup_digests"))
     components = connected_components(_links(docs, digests))
     rooted = digests.select("id", "n_shingles", "node").join(components, "node", "left").select("id", "n_shingles", F.coalesce("component", "node").alias("root"))
-    smallest = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("smallest"))
-    component = F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("smallest"))
-    return rooted.join(smallest, "root", "left").select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"))
+    # Only groups of several rows are looked up, and a large one from SALTS places.
+    groups = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("smallest"), F.count("*").alias("rows")).where("rows > 1")
+    salted = groups.select("root", "smallest", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    found = rooted.withColumn("salt", F.pmod(F.xxhash64("id", F.monotonically_increasing_id()), F.lit(SALTS))).join(salted, ["root", "salt"], "left")
+    component = F.coalesce("smallest", "id")
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"))
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 50_000
 #: Weights of the tokens, documents and attention cost in the choice of a piece.
 WEIGHTS = (1.0, 0.01, 0.1)
+#: Bytes of text whose distinct words are looked up together.
+RUN_BYTES = 8 << 20
 #: Words whose ids a worker remembers at most.
 REMEMBERED_WORDS = 100_000
 
@@ -105,20 +108,22 @@ class WordEncoder:
 _encoders: dict[int, WordEncoder] = {}
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0, checksums: bool = False) -> DataFrame:
     """Every document's tokens, ended by ``end_id`` and cut only beyond ``capacity``.
 
-    Returns ``doc_id, piece, start, length, ids`` (little-endian 32-bit ids).
+    Returns ``doc_id, piece, start, length, ids`` (little-endian 32-bit ids), or
+    with ``checksums`` the CRC-32 of those bytes as ``ids_crc32`` instead.
     Null and empty texts have the end id alone. Repeated rows are repeated.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared, name = docs.sparkSession.sparkContext.broadcast(definition), hash(definition)
+    content = "ids_crc32 long" if checksums else "ids binary"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if name not in _encoders:  # kept by the worker for its next tasks
             _encoders[name] = WordEncoder(shared.value)
         for batch in batches:
-            for row, data, offsets in pieces(batch.column(1)):
+            for row, data, offsets in pieces(batch.column(1), RUN_BYTES):
                 rows, starts, parts = [], [], []
                 for i, ids in enumerate(_encoders[name].encode(data, offsets)):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
@@ -133,12 +138,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
                         pa.array((starts // capacity).astype(np.int32)),
                         pa.array(starts),
                         pa.array([len(p) for p in parts], pa.int64()),
-                        pa.array([p.tobytes() for p in parts], pa.binary()),
+                        pa.array(map(crc32, parts), pa.int64()) if checksums else pa.array([p.tobytes() for p in parts], pa.binary()),
                     ],
-                    ["doc_id", "piece", "start", "length", "ids"],
+                    ["doc_id", "piece", "start", "length", content.split()[0]],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id long, piece int, start long, length long, {content}")
 
 
 def fill_sequences(lengths: np.ndarray, capacity: int, documents: int, attention: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,8 +185,8 @@ def pack_pieces(parts: DataFrame, capacity: int = SEQUENCE_TOKENS, documents: in
 
     No sequence holds more than ``capacity`` tokens, ``documents`` pieces or
     ``attention`` summed squared lengths; the last two default to what a full
-    sequence can need at most, so that they do not bind. Pieces are packed in
-    groups of about ``GROUP_PIECES``, dealt out by a hash.
+    sequence can need at most, so that they do not bind and the longest piece that
+    fits is placed next. Pieces are packed in groups of about ``GROUP_PIECES``. ``parts`` should be a written table.
     """
     documents, attention = documents or capacity, attention or capacity**2
     groups = max(1, round(parts.count() / GROUP_PIECES))
@@ -192,7 +197,8 @@ def pack_pieces(parts: DataFrame, capacity: int = SEQUENCE_TOKENS, documents: in
         sequence, offset = fill_sequences(rows["length"].to_numpy(), capacity, documents, attention)
         return rows.append_column("sequence_id", pa.array((key[0].as_py() << 32) + sequence)).append_column("offset", pa.array(offset))
 
-    dealt = parts.withColumn("group_number", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    # Dealt by row number, so that rows which repeat an id or a text spread over all groups.
+    dealt = parts.withColumn("group_number", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     return dealt.groupBy("group_number").applyInArrow(place, schema)
 
 
@@ -203,7 +209,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     checksum instead of the ids, so only numbers are shuffled. Other columns
     are ignored; an empty table gives an empty plan.
     """
-    parts = token_pieces(docs, tokenizer_file).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    parts = token_pieces(docs, tokenizer_file, checksums=True)
     return pack_pieces(write_table(parts, run_folder(docs.sparkSession, "token_pieces")))
 
 

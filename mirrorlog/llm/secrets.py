@@ -98,18 +98,21 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
     rows = docs.drop("secrets")
     kinds = rows
     if grams:
-        likely = candidates(trigram_index(rows, grams), rules).select(F.col("doc_id").alias("_candidate"), F.col("kinds").alias("_kinds"))
+        likely = candidates(trigram_index(rows, grams), rules).select(F.col("doc_id").alias("_candidate"), "kinds")
         kinds = rows.join(likely, rows["doc_id"].eqNullSafe(likely["_candidate"]), "left")
     spans = []
     for rank, rule in enumerate(rules):
-        maybe = F.array_contains("_kinds", rule.kind) if trigram_query(rule.pattern) else F.col("text").rlike(rule.certain or rule.pattern)
-        spans.append(F.when(maybe, _spans(F.col("text"), rule, rank)).otherwise(none))
+        maybe = F.array_contains(likely["kinds"], rule.kind) if trigram_query(rule.pattern) else rows["text"].rlike(rule.certain or rule.pattern)
+        spans.append(F.when(maybe, _spans(rows["text"], rule, rank)).otherwise(none))
     return kinds.select(*[rows[c] for c in rows.columns], F.array_sort(F.concat(*spans)).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
-    """Replace every secret in ``text`` by ``[secret]``; overlapping spans are replaced once."""
-    found = find_secrets(docs, rules)
+    """Replace every secret in ``text`` by ``[secret]``; overlapping spans are replaced once.
+
+    All other columns stay, whatever their names.
+    """
+    found = find_secrets(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")), rules)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(state: Column, span: Column) -> Column:
@@ -120,7 +123,8 @@ def redact_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Da
         )
 
     clean = F.aggregate("secrets", start, step, lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))).select(*docs.columns)
+    text = F.when(F.size("secrets") > 0, clean).otherwise(F.col("text")).alias("text")
+    return found.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def spell_spans(spans: Column) -> Column:

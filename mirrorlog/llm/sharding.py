@@ -4,6 +4,8 @@ A sample of keys, drawn in proportion to size, gives the quantiles at which
 the key space is cut into many narrow ranges. Ranges that turn out overfull
 are subdivided, and neighbouring ranges are then joined into shards by their
 measured sizes, so sampling error costs at most one narrow range per shard.
+An overfull range is subdivided by key. Only a single key that is itself
+overfull is split further, by the ids of its rows.
 """
 
 from __future__ import annotations
@@ -62,23 +64,29 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     cuts = sample.agg(F.percentile_approx("key", [i / ranges for i in range(1, ranges)], 100 * ranges)).first()[0]
     placed = _in_ranges(rows, cuts or [])
 
-    weights = {r["range"]: r["bytes"] for r in placed.groupBy("range").agg(F.sum("size").alias("bytes")).collect()}
-    parts = {r: math.ceil(b / share) for r, b in weights.items() if b > OVERFULL * share}
-    pieces = F.element_at(F.create_map(*[F.lit(x) for pair in parts.items() for x in pair]), F.col("range")) if parts else F.lit(None).cast("int")
-    part = F.coalesce(F.pmod(F.xxhash64("doc_id", "key"), pieces), F.lit(0)).cast("int")
-    placed = placed.withColumn("part", part)
-
-    measured = placed.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).orderBy("range", "part").collect()
+    # A heavy key exceeds an even share, so there are fewer of them than ranges.
+    heavy = rows.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > OVERFULL * share)
+    heavy = write_table(heavy.select("key", F.ceil(F.col("bytes") / share).alias("splits")), run_folder(spark, "heavy_keys"))
+    placed = placed.join(F.broadcast(heavy), "key", "left")
+    others = placed.where("splits is null").groupBy("range").agg(F.sum("size").alias("bytes")).collect()
+    parts = {r["range"]: math.ceil(r["bytes"] / share) for r in others if r["bytes"] > OVERFULL * share}
+    pieces = F.try_element_at(F.create_map(*[F.lit(x) for pair in parts.items() for x in pair]), F.col("range")) if parts else F.lit(None).cast("int")
+    by_key = F.struct(F.lit(None).cast("long").alias("heavy"), F.coalesce(F.pmod(F.xxhash64("key"), pieces), F.lit(0)).alias("number"))
+    by_row = F.struct(F.col("key").alias("heavy"), F.pmod(F.xxhash64("doc_id"), "splits").alias("number"))
+    placed = placed.withColumn("part", F.when(F.col("splits").isNull(), by_key).otherwise(by_row)).select(*rows.columns, "range", "part.*")
+
+    measured = placed.groupBy("range", "heavy", "number").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).orderBy("range", "heavy", "number").collect()
     below, filled, homes = 0, [0] * shards, []
     for r in measured:
         shard = min(shards - 1, int((below + r["bytes"] / 2) * shards / total))
-        homes.append((r["range"], r["part"], shard, filled[shard]))
+        homes.append((r["range"], r["heavy"], r["number"], shard, filled[shard]))
         below += r["bytes"]
         filled[shard] += r["rows"]
-    values = ", ".join(f"({a}, {b}, {c}, {d}L)" for a, b, c, d in homes)
-    home = spark.sql(f"select * from values {values} as homes(range, part, shard, first_slot)")
-    order = Window.partitionBy("range", "part").orderBy("key", "doc_id")
-    numbered = placed.withColumn("place", F.row_number().over(order) - 1).join(F.broadcast(home), ["range", "part"])
+    home = F.broadcast(spark.createDataFrame(homes, "range int, heavy long, number long, shard int, first_slot long"))
+    order = Window.partitionBy("range", "heavy", "number").orderBy("key", "doc_id")
+    here = placed.withColumn("place", F.row_number().over(order) - 1)
+    same = (here["range"] == home["range"]) & here["heavy"].eqNullSafe(home["heavy"]) & (here["number"] == home["number"])
+    numbered = here.join(home, same)
     return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("first_slot") + F.col("place")).alias("slot"))
 
 

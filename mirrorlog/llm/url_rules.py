@@ -71,6 +71,29 @@ def url_tokens() -> Column:
     return F.array_sort(F.array_distinct(F.concat(endings, F.array(first), folders, keys)))
 
 
+def token_classes(labelled: DataFrame, support: float = SUPPORT) -> dict[str, str]:
+    """Frequent tokens of labelled URLs, each with the first token that stands in exactly the same URLs.
+
+    The folders of one long path always come together. Mined one by one, each
+    would double the number of combinations. A frequent token is in ``support``
+    of the URLs, so there are few.
+    """
+    rows = labelled.select("tokens", F.xxhash64(F.monotonically_increasing_id()).alias("row"))
+    least = support * rows.count()
+    held = rows.select(F.explode("tokens").alias("token"), "row").groupBy("token")
+    frequent = held.agg(F.count("*").alias("n"), F.bit_xor("row").alias("rows"), F.sum(F.col("row").cast("decimal(38,0)")).alias("sum")).where(F.col("n") >= least)
+    first: dict[tuple, str] = {}
+    return {r.token: first.setdefault((r.n, r["rows"], r["sum"]), r.token) for r in frequent.orderBy("token").collect()}
+
+
+def in_classes(tokens: Column, classes: dict[str, str]) -> Column:
+    """The classes that a URL's tokens belong to; tokens without one are dropped."""
+    if not classes:
+        return F.array().cast("array<string>")
+    names = F.create_map(*[F.lit(x) for pair in classes.items() for x in pair])
+    return F.array_sort(F.array_distinct(F.array_compact(F.transform(tokens, lambda t: F.try_element_at(names, t)))))
+
+
 def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """Rules ``tokens, verdict, confidence, support`` from rows with ``tokens`` and ``listed``.
 
@@ -108,16 +131,19 @@ def judge_urls(pages: DataFrame, sites: tuple[SiteRule, ...] = SITES) -> DataFra
 
     Reads ``page_id`` and ``url`` only and judges row by row, so repeated rows
     have the same verdict. ``rule`` is the site rule that decided, else null;
-    ``confidence`` and ``matched`` tell of the mined rule, and are null where a
+    ``confidence`` and ``matched`` tell of the mined rule (tokens that always
+    come together are named by the first of them), and are null where a
     site or the default decided. Without labelled URLs nothing is mined.
     """
     parts = by_site(url_parts(pages.select("page_id", "url")), sites).withColumn("tokens", url_tokens())
-    rules = write_table(mine_rules(parts.where("listed is not null")), run_folder(pages.sparkSession, "url_rules"))
-    # A token of a rule is in SUPPORT of the labelled URLs, so there are few; all other tokens are dropped before URLs are compared.
-    used = sorted(r.token for r in rules.select(F.explode("tokens").alias("token")).distinct().collect())
-    known = F.array_intersect("tokens", F.array(*map(F.lit, used)).cast("array<string>"))
-    parts = parts.withColumn("tokens", F.when(F.col("listed").isNull(), known))
-    judged = parts.join(match_rules(parts.where("listed is null"), rules), "tokens", "left")
+    labelled = write_table(parts.where("listed is not null").select("tokens", "listed"), run_folder(pages.sparkSession, "labelled_urls"))
+    # From here on a URL is known by the classes of its tokens. Tokens in no frequent class can fit no rule.
+    classes = token_classes(labelled)
+    rules = write_table(mine_rules(labelled.withColumn("tokens", in_classes(F.col("tokens"), classes))), run_folder(pages.sparkSession, "url_rules"))
+    used = {r.token for r in rules.select(F.explode("tokens").alias("token")).distinct().collect()}
+    unlisted = parts.where("listed is null").withColumn("tokens", in_classes(F.col("tokens"), {t: c for t, c in classes.items() if c in used}))
+    mined = unlisted.join(match_rules(unlisted, rules), "tokens", "left")
+    judged = mined.unionByName(parts.where("listed is not null"), allowMissingColumns=True)
     verdict = F.coalesce("listed", "mined", F.lit(DEFAULT)).alias("verdict")
     return judged.select("page_id", "host", "path", "rule", verdict, "confidence", "matched")
 

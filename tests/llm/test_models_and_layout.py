@@ -145,6 +145,59 @@ def test_audit_names_records_that_the_first_replica_lacks(spark):
     assert {(f.record_id, "".join(c.replica for c in f.found)) for f in found} == lost | {(7, "ab"), (31, "a")}
 
 
+def test_audit_of_records_with_several_copies(spark):
+    # Both replicas hold record 5 twice with the same two contents; b has a copy of record 6 too many; record 7 is damaged.
+    rows = [(r, "arc", i, f"record {i}") for r in "ab" for i in range(9)] + [("a", "arc", 5, "other"), ("b", "arc", 5, "other"), ("b", "arc", 6, "record 6")]
+    rows = [(r, a, i, "damaged" if (r, i) == ("b", 7) else t) for r, a, i, t in rows]
+    found = fixity.audit_replicas(spark.createDataFrame(rows, "replica string, archive string, record_id long, record string")).collect()
+    assert {f.record_id: [c.copies for c in f.found] for f in found} == {6: [1, 2], 7: [1, 1]}
+
+
+def test_equal_texts_share_a_shard_beside_a_hot_one(spark):
+    rows = [(i, "hot " * 30) for i in range(4000)] + [(10_000 + i, f"text {i // 2} " * 5) for i in range(12_000)]
+    found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=8).toPandas()
+    assert found["size"].groupby(found["shard"]).sum().pipe(lambda s: s.max() / s.mean()) < 1.05
+    pairs = found[found.doc_id >= 10_000]
+    assert (pairs.groupby(pairs.doc_id // 2).shard.nunique() == 1).all()
+    assert found[found.doc_id < 10_000].shard.nunique() > 1
+
+
+def test_rules_from_long_urls_equal_single_tokens(spark):
+    """A path of 30 folders in some listed URLs is one token to the miner."""
+    deep = "/".join(f"f{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(30))
+    rows = [(i, f"http://h{i}.example.com/en/{deep if i < 20 else i}") for i in range(400)] + [(400 + i, f"http://h{i}.com/x") for i in range(400)]
+    rows += [(1000, "http://a.org/fab/other"), (1001, "http://a.org/" + deep), (1002, "http://a.org/none"), (1003, None)]
+    found = {r.page_id: r.verdict for r in url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert len(found) == len(rows) and [found[i] for i in range(1000, 1004)] == ["block", "block", "allow", "allow"]
+
+
+def test_masking_keeps_columns_of_any_name(spark, sf001):
+    # Made-up credentials.
+    docs = spark.createDataFrame([(1, "token = abcdef1", "mine", 5), (None, "clean", None, 6)], "doc_id long, text string, secrets string, _kinds int")
+    assert sorted(map(tuple, corpus_pipeline.mask_secrets(spark, docs, sf001).collect()), key=str) == [(1, "[secret]", "mine", 5), (None, "clean", None, 6)]
+
+
+def test_leaks_are_dropped_by_row(spark, tmp_path):
+    item = " ".join(f"word{i}" for i in range(40))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item), (3, item), (3, "a clean text"), (None, "another clean text")], "doc_id long, text string")
+    assert {r.text for r in corpus_pipeline.drop_leaked_benchmarks(spark, docs, str(tmp_path)).collect()} == {"a clean text", "another clean text"}
+
+
+def test_labelled_documents_in_learned_languages_stay(spark, docs, sf001):
+    """Ordinary sentences are far from the vocabulary of the learned texts."""
+    sentences = [
+        ("fr", "Ce matin nous avons longtemps attendu le train à la vieille gare avant de rentrer à pied."),
+        ("es", "Esta mañana esperamos mucho tiempo el tren en la vieja estación y luego volvimos a pie."),
+        ("de", "Heute Morgen haben wir lange am alten Bahnhof auf den Zug gewartet und sind dann gelaufen."),
+        ("en", "This morning we waited a long time for the train at the old station and then walked home."),
+        (None, "Dzisiaj rano długo czekaliśmy na pociąg na starym dworcu, a potem postanowiliśmy pójść pieszo"), ("fr", "12 34"),
+    ]
+    added = spark.createDataFrame([(-i, t, g, "s", len(t)) for i, (g, t) in enumerate(sentences, 1)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.select(*added.columns).unionByName(added), sf001)
+    assert {r.doc_id for r in kept.where("doc_id < 0").collect()} == {-1, -2, -3, -4}
+
+
 def test_one_row_of_each_group_of_copies_stays(spark, sf001):
     first, second, third = (" ".join(f"{w}{i}" for i in range(30)) for w in ("red", "green", "blue"))
     rows = [(5, first), (5, first), (3, first), (None, first), (None, second), (None, second), (3, third), (9, third + " more")]
