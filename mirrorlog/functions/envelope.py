@@ -112,6 +112,26 @@ def is_table_topic(topic: Column | str = "topic") -> Column:
     return F.size(topic_parts(topic)) == 4
 
 
+#: Session setting: the number of tasks that parse messages.
+PARSE_TASKS = "spark.mirrorlog.parse.tasks"
+
+
+def spread_for_parsing(raw: DataFrame) -> DataFrame:
+    """Deal messages out by their id to the number of tasks that ``PARSE_TASKS`` names.
+
+    Worth setting where a feed comes in few row groups, which Spark cannot
+    split, so that few tasks would parse it all. Removing copies then needs no
+    shuffle of its own. Unset, messages are parsed where they are read; leave it
+    so for large feeds, whose raw text would otherwise cross the network.
+    """
+    tasks = raw.sparkSession.conf.get(PARSE_TASKS, None)
+    if not tasks or raw.isStreaming:
+        return raw
+    # The task's number keeps Spark from parsing before the messages are dealt out, to filter them early.
+    here = F.when(F.spark_partition_id() >= 0, F.col("record_content"))
+    return raw.repartition(int(tasks), *MESSAGE_ID).withColumn("record_content", here)
+
+
 def decode_messages(raw: DataFrame) -> DataFrame:
     """Parse each raw message into flat event columns.
 
@@ -122,6 +142,7 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     is_tombstone, is_valid``. ``is_valid`` holds when the content is a JSON
     object whose payload carries a known operation.
     """
+    raw = spread_for_parsing(raw)
     # Read as the only element of an array: text after the object is then an error or a second element.
     parsed = F.from_json(F.concat(F.lit("["), F.col("record_content"), F.lit("]")), T.ArrayType(ENVELOPE))
     payload = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))).getField("payload")

@@ -7,7 +7,7 @@ counts are exact unless the report says it estimates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ from mirrorlog.operators import events as ev_ops
 from mirrorlog.operators import routing
 from mirrorlog.operators.sequence import ordered_scan
 from mirrorlog.operators.keys import keyed_events
+from mirrorlog.operators.sinks import run_folder, write_table
 from mirrorlog.plans.common import CAPTURE_ORDER_SQL as _CAPTURE
 from mirrorlog.plans.common import COMMIT_ORDER_SQL as _COMMIT
 from mirrorlog.plans.common import VALID_EVENTS_SQL as _V
@@ -287,7 +288,7 @@ def heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01) -> Da
     """
     ev = _keyed(spark, data_dir, "db", "table_name", "op").filter(F.col("op").isin(*CHANGE_OPS))
     per_key = ev.groupBy(F.col("db").alias("database"), "table_name", "key_value").agg(F.count("*").alias("approx_count"))
-    totals = ev.groupBy(F.col("db").alias("database"), "table_name").agg(F.count("*").alias("_n"))
+    totals = per_key.groupBy("database", "table_name").agg(F.sum("approx_count").alias("_n"))
     j = per_key.join(totals, ["database", "table_name"])
     return j.filter(F.col("approx_count") > F.col("_n") * F.lit(share)).select(
         "database", "table_name", "key_value", "approx_count"
@@ -301,8 +302,6 @@ def hot_keys_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     per-task group limit before the shuffle: each task sends at most ``k``
     keys per table.
     """
-    from pyspark.sql import Window
-
     ev = keyed_events(all_events(spark, data_dir, distinct=False), catalog(spark, data_dir))
     ev = ev.filter(F.col("op").isin(*CHANGE_OPS))
     rows = _distinct_change_rows(ev, ["key_value"])
@@ -320,19 +319,17 @@ def _distinct_updates(spark, data_dir):
 def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and column: updates, and updates that changed the column."""
     up = _distinct_updates(spark, data_dir).select(F.col("db").alias("database"), "table_name", "before", "after")
-    cols = up.select("database", "table_name", F.explode(F.map_keys("after")).alias("column_name")).distinct()
-    n_updates = up.groupBy("database", "table_name").agg(F.count("*").alias("n_updates"))
-    both = up.select(
-        "database", "table_name", "before", "after",
-        F.explode(F.array_union(F.coalesce(F.map_keys("before"), F.array()), F.coalesce(F.map_keys("after"), F.array())))
-        .alias("column_name"),
+    names = F.array_union(F.coalesce(F.map_keys("before"), F.array()), F.coalesce(F.map_keys("after"), F.array()))
+    # Each update gives one row per column and one without a name, which counts the update itself.
+    rows = up.select("database", "table_name", "before", "after", F.explode(F.array_append(names, F.lit(None))).alias("column_name"))
+    before, after = F.col("before")[F.col("column_name")], F.col("after")[F.col("column_name")]
+    counts = rows.groupBy("database", "table_name", "column_name").agg(
+        F.count("*").alias("_n"), F.count_if(~before.eqNullSafe(after)).alias("n_changed"),
+        F.max(F.map_contains_key("after", F.coalesce("column_name", F.lit("")))).alias("_current"),
     )
-    changed = both.filter(~F.col("before")[F.col("column_name")].eqNullSafe(F.col("after")[F.col("column_name")]))
-    n_changed = changed.groupBy("database", "table_name", "column_name").agg(F.count("*").alias("n_changed"))
-    return (
-        cols.join(n_updates, ["database", "table_name"])
-        .join(n_changed, ["database", "table_name", "column_name"], "left")
-        .select("database", "table_name", "column_name", "n_updates", F.coalesce("n_changed", F.lit(0)).alias("n_changed"))
+    updates = F.max(F.when(F.col("column_name").isNull(), F.col("_n"))).over(Window.partitionBy("database", "table_name"))
+    return counts.withColumn("n_updates", updates).filter("column_name is not null and _current").select(
+        "database", "table_name", "column_name", "n_updates", "n_changed"
     )
 
 
@@ -420,7 +417,8 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct delete of a single-key table: when, and whether the key
     was created or snapshotted again at a later log position."""
-    ev = keyed_events(all_events(spark, data_dir, distinct=False), catalog(spark, data_dir))
+    ev = keyed_events(all_events(spark, data_dir, distinct=False), catalog(spark, data_dir)).filter(F.col("op").isin("c", "r", "d"))
+    ev = write_table(ev.select(*CHANGE_ID, "key_value", "source_ts_ms"), run_folder(spark, "delete_audit"))
     deletes = ev.filter(F.col("op") == "d").select(*CHANGE_ID, "key_value", "source_ts_ms").dropDuplicates(list(CHANGE_ID))
     revived = (
         ev.filter(F.col("op").isin("c", "r"))
@@ -515,6 +513,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lower("database").alias("_db"), F.lower("table_name").alias("_t"), "database", "table_name",
         F.lower("column_name").alias("_c"), "column_name",
     ).dropDuplicates(["_db", "_t", "_c"])
+    captured = write_table(captured, run_folder(spark, "captured_columns"))
     defs = catalog(spark, data_dir).select(
         F.lower("database_name").alias("_db"), F.lower("table_name").alias("_t"),
         F.col("database_name").alias("d_database"), F.col("table_name").alias("d_table"),

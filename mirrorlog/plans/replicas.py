@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mirrorlog.functions import wire
 from mirrorlog.functions.envelope import decode_messages, times_in_micros
-from mirrorlog.functions.order import order_fields
+from mirrorlog.functions.order import order_fields, order_struct
 from mirrorlog.functions.spec import TableSpec, key_column
 from mirrorlog.operators import apply
 from mirrorlog.operators.schemas import evolve_spec
@@ -165,22 +165,18 @@ def net_changes_between(spark: SparkSession, data_dir: str, lo: str = "0000002b:
     """Net effect per shopdb customer of the changes committed in an LSN range."""
     spec = spec_of(spark, data_dir, SHOP, "customers")
     events = table_events(spark, data_dir, spec, distinct=False)
-    before = apply.commit_order_state(events.filter(F.col("commit_lsn") < F.lit(lo)), spec)
-    after = apply.commit_order_state(events.filter(F.col("commit_lsn") <= F.lit(hi)), spec)
-    touched = (
-        events.filter(F.col("commit_lsn").between(lo, hi)).select(key_column(spec).alias("id"))
-        .filter(F.col("id").isNotNull()).distinct()
-    )
+    typed, _ = apply.split_null_keys(apply.typed_events(events, spec, "commit"), spec)
     vals = [c for c in spec.names if c != "id"]
-    b = before.select("id", (F.col("op") != "d").alias("_b_live"), F.struct(*vals).alias("_bv"))
-    a = after.select("id", (F.col("op") != "d").alias("_a_live"), F.struct(*vals).alias("_av"))
-    j = touched.join(b, "id", "left").join(a, "id", "left")
-    was = F.coalesce(F.col("_b_live"), F.lit(False))
-    now = F.coalesce(F.col("_a_live"), F.lit(False))
+    state = F.struct(order_struct("commit").alias("at"), (F.col("op") != "d").alias("live"), F.struct(*vals).alias("v"))
+    # Per key: its state before the range and at its end, and whether it changed inside.
+    ends = typed.groupBy("id").agg(
+        F.max(F.when(F.col("commit_lsn") < F.lit(lo), state)).alias("b"), F.max(F.when(F.col("commit_lsn") <= F.lit(hi), state)).alias("a"),
+        F.max(F.col("commit_lsn").between(lo, hi)).alias("touched"),
+    ).filter("touched")
+    was, now = (F.coalesce(F.col(f"{side}.live"), F.lit(False)) for side in "ba")
     net = F.when(~was & now, "insert").when(was & now, "update").when(was & ~now, "delete")
-    vals_col = F.when(net == "delete", F.col("_bv")).otherwise(F.col("_av"))
     return (
-        j.select("id", net.alias("net_op"), vals_col.alias("_v"))
+        ends.select("id", net.alias("net_op"), F.when(now, F.col("a.v")).otherwise(F.col("b.v")).alias("_v"))
         .filter(F.col("net_op").isNotNull())
         .select("id", "net_op", *[F.col(f"_v.{c}").alias(c) for c in vals])
     )
@@ -211,8 +207,12 @@ def _on_day(events: DataFrame, day: str) -> DataFrame:
 def merge_batch(spark: SparkSession, data_dir: str, day: str = "2026-03-10") -> DataFrame:
     """Apply one UTC day's batch of shopdb orders changes to the bootstrapped target."""
     spec = spec_of(spark, data_dir, SHOP, "orders")
-    events = table_events(spark, data_dir, spec, distinct=False)
-    return apply.merge_changes(apply.bootstrap(events, spec), _on_day(events, day), spec)
+    events = table_events(spark, data_dir, spec, distinct=False).select("create_time", "op", "before", "after", *order_fields("capture")).persist()
+    try:
+        merged = apply.merge_changes(apply.bootstrap(events, spec), _on_day(events, day), spec)
+        return write_table(merged, run_folder(spark, "merge_batch"), spec.names)
+    finally:
+        events.unpersist()
 
 
 def replay_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,18 +226,21 @@ def replay_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     day order, late rows included.
     """
     spec = spec_of(spark, data_dir, SHOP, "orders")
-    events = table_events(spark, data_dir, spec, distinct=False)
-    target = apply.bootstrap(events, spec)
-    rows = change_events(events).select(
-        *apply.image_columns(spec, "after"), "op", *order_fields("capture"), wire.utc_day("create_time").alias("_day")
-    )
-    rows, _ = apply.split_null_keys(rows, spec)
-    keys = list(spec.keys)
-    fields = ["_day", *order_fields("capture")]
-    rest = [c for c in rows.columns if c not in keys and c not in fields]
-    newest = F.max(F.struct(F.struct(*fields).alias("_o"), F.struct(*rest).alias("_v")))
-    latest = rows.groupBy(*keys).agg(newest.alias("_m")).select(*keys, "_m._v.*")
-    return apply.apply_latest(target, latest, spec)
+    events = table_events(spark, data_dir, spec, distinct=False).select("create_time", "before", "after", "op", *order_fields("capture")).persist()
+    try:
+        rows = change_events(events).select(
+            *apply.image_columns(spec, "after"), "op", *order_fields("capture"), wire.utc_day("create_time").alias("_day")
+        )
+        rows, _ = apply.split_null_keys(rows, spec)
+        keys = list(spec.keys)
+        fields = ["_day", *order_fields("capture")]
+        rest = [c for c in rows.columns if c not in keys and c not in fields]
+        newest = F.max(F.struct(F.struct(*fields).alias("_o"), F.struct(*rest).alias("_v")))
+        latest = rows.groupBy(*keys).agg(newest.alias("_m")).select(*keys, "_m._v.*")
+        replayed = apply.apply_latest(apply.bootstrap(events, spec), latest, spec)
+        return write_table(replayed, run_folder(spark, "replay_daily_batches"), spec.names)
+    finally:
+        events.unpersist()
 
 
 def daily_guarded_batches(spark: SparkSession, spec: TableSpec, events: DataFrame) -> tuple[DataFrame, DataFrame]:
