@@ -182,13 +182,29 @@ def merge_guarded_states(state: DataFrame, incoming: DataFrame, spec: TableSpec)
     return both.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+def merge_latest(state: DataFrame, events: DataFrame, spec: TableSpec) -> DataFrame:
+    """Apply a batch of events to the same kind of state without the guard, as the
+    scheduled merge does: a key's newest change of the batch, in capture order,
+    replaces whatever the state holds, and snapshot rows only fill in keys that
+    it does not have. Applying a batch again changes nothing."""
+    keys = list(spec.require_key())
+    cols = [POSITION, DELETED, *[c for c in spec.names if c not in keys]]
+    typed, _ = split_null_keys(typed_events(events, spec, "capture"), spec)
+    ranked = latest_per_key(typed.withColumn("_rank", F.when(F.col("op") == "r", 0).otherwise(2)), [*keys, "_rank"], "capture")
+    position = F.struct(*[F.col(c) for c in order_fields("commit")])
+    batch = ranked.withColumn(POSITION, position).withColumn(DELETED, F.col("op") == "d").select(*keys, "_rank", *cols)
+    both = state.select(*keys, F.lit(1).alias("_rank"), *cols).unionByName(batch)
+    last = F.max(F.struct("_rank", *cols)).alias("_r")
+    return both.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
 def align(stored: DataFrame, spec: TableSpec) -> tuple[DataFrame, TableSpec]:
     """A stored target and a spec, each with the columns that only the other had.
 
     The source can gain columns between two batches, and a batch need not carry
     every column that an earlier one brought.
     """
-    kept = [f for f in stored.schema.fields if f.name not in (POSITION, DELETED)]
+    kept = [f for f in stored.schema.fields if f.name not in (POSITION, DELETED, "_bucket")]
     wider = spec.with_extra_columns([ColumnSpec(f.name, f.dataType.simpleString(), target=f.dataType.simpleString()) for f in kept])
     have = {c.lower() for c in stored.columns}
     absent = [F.lit(None).cast(c.spark_type).alias(c.name) for c in wider.columns if c.name.lower() not in have]

@@ -112,7 +112,9 @@ def repair_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             if target is None:
                 own = events.filter(F.col("topic") == spec.topic)
                 target = apply.resync(journalled(own, journal).filter(F.col("batch_id").isNotNull()), spec)
-            publish(spark, "repair_missed_changes", repair_target(target, missed.filter(F.col("topic") == spec.topic), spec), spec)
+            # Written aside first, since it reads the target that it replaces.
+            repaired = write_table(repair_target(target, missed.filter(F.col("topic") == spec.topic), spec), f"{folder}/{spec.full_name}", spec.names)
+            publish(spark, "repair_missed_changes", repaired, spec)
     action = F.when(F.col("op") == "d", "delete").otherwise("upsert")
     return missed.select("topic", F.col("row_key")[0].try_cast("bigint").alias("row_key"), action.alias("action"), "commit_lsn")
 

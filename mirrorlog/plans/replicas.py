@@ -3,7 +3,7 @@
 Each job takes the data folder holding the landed feed (``feed_messages``)
 and the declared catalog (``table_defs``) and returns the table it builds.
 Jobs that publish a target write it by column name into the table's lasting
-folder of the workspace, as a new version or appended to the current one, and
+folder of the workspace, replacing what is there or appending to it, and
 return it read back; events they cannot apply (null key, broken message) are
 written aside.
 """
@@ -20,7 +20,7 @@ from mirrorlog.functions.spec import TableSpec, key_column
 from mirrorlog.operators import apply
 from mirrorlog.operators.schemas import evolve_spec
 from mirrorlog.operators.sinks import cut_lineage, run_folder, target_folder, write_table
-from mirrorlog.operators.versions import publish_version, read_latest
+from mirrorlog.operators.targets import read_target, write_target
 from mirrorlog.plans.common import (
     CAPTURE_ORDER_SQL,
     COMMIT_ORDER_SQL,
@@ -69,12 +69,12 @@ def publish(spark: SparkSession, job: str, table: DataFrame, spec: TableSpec, as
     Messages set aside go to a new folder of this run."""
     if aside is not None:
         aside.write.mode("overwrite").parquet(f"{run_folder(spark, job)}/set_aside")
-    return publish_version(table.select(*spec.names), target_folder(spark, spec.full_name), mode)
+    return write_target(table.select(*spec.names), target_folder(spark, spec.full_name), mode)
 
 
 def current_target(spark: SparkSession, spec: TableSpec) -> DataFrame | None:
     """The published target of a table, None when there is none yet."""
-    return read_latest(spark, target_folder(spark, spec.full_name))
+    return read_target(spark, target_folder(spark, spec.full_name))
 
 
 def _bootstrap(spark, data_dir, spec):

@@ -13,7 +13,7 @@ from mirrorlog.operators import apply
 from mirrorlog.operators.landing import land_batch, read_landing
 from mirrorlog.operators.schemas import evolve_spec
 from mirrorlog.operators.sinks import run_folder, target_folder
-from mirrorlog.operators.versions import publish_version
+from mirrorlog.operators.targets import write_target
 from mirrorlog.plans.common import CAPTURE_ORDER_SQL, COMMIT_ORDER_SQL, VALID_EVENTS_SQL, all_specs, catalog, raw_messages
 from mirrorlog.plans.replicas import decode_for_merge, decoded_topic, set_aside
 from mirrorlog.sources.feed import read_feed
@@ -61,7 +61,7 @@ def resync_all(spark: SparkSession, data_dir: str) -> DataFrame:
         try:
             events = decoded.filter(F.col("is_valid"))
             spec = evolve_spec(spec, raw_messages(spark, data_dir, spec.topic), events)
-            return publish_version(apply.resync(events, spec), target_folder(spark, spec.full_name))
+            return write_target(apply.resync(events, spec), target_folder(spark, spec.full_name))
         finally:
             decoded.unpersist()
 
@@ -93,7 +93,7 @@ def replicate_all(spark: SparkSession, data_dir: str) -> DataFrame:
             spec = evolve_spec(spec, landed.filter(F.col("record_content").isNotNull()), events)
             target = apply.merge_changes(apply.bootstrap(events, spec), events, spec)
             set_aside(decoded).write.mode("overwrite").parquet(f"{folder}/{spec.full_name}_set_aside")
-            return publish_version(target.select(*spec.names), target_folder(spark, spec.full_name))
+            return write_target(target.select(*spec.names), target_folder(spark, spec.full_name))
         finally:
             decoded.unpersist()
 

@@ -4,9 +4,8 @@ Counts each distinct message once (a state of seen message ids) and keeps
 one running aggregate per (database, table, minute of capture time). No
 watermark: an event that arrives late updates its minute instead of being
 dropped; the aggregate state grows by one row per table and minute. Each
-micro-batch writes the whole (small) result table as a new version, so a
-replayed batch leaves the same table and readers never see a half-written
-one.
+micro-batch overwrites the whole (small) result table, so a replayed batch
+leaves the same table.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mirrorlog.functions import wire
 from mirrorlog.functions.envelope import CHANGE_OPS, decode_messages
-from mirrorlog.operators.versions import write_version
+from mirrorlog.operators.targets import write_target
 from mirrorlog.streaming.landing import MESSAGE_ID, trigger_options
 
 
@@ -31,10 +30,10 @@ def minute_lags(raw: DataFrame) -> DataFrame:
 
 
 def lag_monitor(raw: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Start the monitor; read the current table with ``versions.read_latest``."""
+    """Start the monitor; it keeps its table under ``path``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, path, batch_id)
+        write_target(batch, path)
 
     return (
         minute_lags(raw).writeStream.outputMode("complete")

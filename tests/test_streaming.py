@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mirrorlog.functions import wire
 from mirrorlog.operators import apply
-from mirrorlog.operators.versions import complete_versions, read_latest
+from mirrorlog.operators.targets import read_target
 from mirrorlog.plans import replicas, streams, tables
 from mirrorlog.plans.common import spec_of
 from mirrorlog.sources.feed import stream_feed
@@ -117,14 +117,14 @@ def test_lag_monitor_restart_counts_once(spark, sf0001):
     lag_monitor(stream_feed(spark, data, 1), f"{work}/t", f"{work}/ck", "available_now").awaitTermination()
     _add_groups(spark, sf0001, data, WEEKS, [2, 3, 4, 1])  # week 1 again: copies must not count twice
     lag_monitor(stream_feed(spark, data, 1), f"{work}/t", f"{work}/ck", "available_now").awaitTermination()
-    assert_same_rows(read_latest(spark, f"{work}/t"), duck(sf0001), streams.LAG_BY_MINUTE_SQL)
+    assert_same_rows(read_target(spark, f"{work}/t"), duck(sf0001), streams.LAG_BY_MINUTE_SQL)
 
 
 def _orders_stream(spark, data, root, guarded):
     spec = spec_of(spark, data, "shopdb", "orders")
     raw = stream_feed(spark, data, 1).filter(F.col("topic") == spec.topic)
     replica.run_replica(raw, spec, root, guarded, "available_now").awaitTermination()
-    return replica.replica_table(spark, spec, root, guarded)
+    return replica.replica_table(spark, spec, root)
 
 
 def test_guarded_replica_any_batching_same_result(spark, sf0001):
@@ -143,20 +143,19 @@ def test_unguarded_daily_stream_equals_daily_replay(spark, sf0001):
 
 
 def test_replayed_batch_changes_nothing(spark, sf0001):
-    """Running a micro-batch again (a retry) rewrites the same version."""
+    """Running a micro-batch again (a retry) gives the same target."""
     spec = spec_of(spark, sf0001, "shopdb", "orders")
     root = tempfile.mkdtemp(prefix="mirrorlog-r-")
     feed = spark.read.parquet(os.path.join(sf0001, "feed_messages.parquet"))
     run = replica.replica_batches(spark, spec, root, guarded=False)
     run(feed.filter(wire.utc_day("create_time") < F.lit(20520)), 0)
     run(feed.filter(wire.utc_day("create_time") >= F.lit(20520)), 1)
-    once = sorted(read_latest(spark, root).collect(), key=str)
+    once = sorted(replica.replica_table(spark, spec, root).collect(), key=str)
     run(feed.filter(wire.utc_day("create_time") >= F.lit(20520)), 1)
-    again = sorted(read_latest(spark, root).collect(), key=str)
+    again = sorted(replica.replica_table(spark, spec, root).collect(), key=str)
     assert once == again
-    empty = feed.limit(0)
-    run(empty, 2)
-    assert complete_versions(spark, root) == [0, 1]
+    run(feed.limit(0), 2)
+    assert sorted(replica.replica_table(spark, spec, root).collect(), key=str) == once
 
 
 def test_guarded_fold_equals_single_merge(spark, sf0001):
@@ -173,46 +172,43 @@ def test_guarded_fold_equals_single_merge(spark, sf0001):
 
 
 @pytest.mark.parametrize("guarded", [True, False])
-def test_bucketed_replica_equals_full_rewrite(spark, sf0001, guarded):
-    """A target bucketed by key, each batch rewriting only the buckets it
-    touches, ends equal to the replica that rewrites everything."""
+def test_number_of_buckets_does_not_matter(spark, sf0001, guarded):
     data = _split_feed(spark, sf0001, WEEKS)
     spec = spec_of(spark, data, "shopdb", "orders")
-    raw = stream_feed(spark, data, 1).filter(F.col("topic") == spec.topic)
-    full_root = tempfile.mkdtemp(prefix="mirrorlog-full-")
-    replica.run_replica(raw, spec, full_root, guarded, "available_now").awaitTermination()
-    bucket_root = tempfile.mkdtemp(prefix="mirrorlog-buckets-")
-    replica.run_replica(stream_feed(spark, data, 1).filter(F.col("topic") == spec.topic), spec, bucket_root, guarded,
-                        "available_now", buckets=8).awaitTermination()
-    a = replica.replica_table(spark, spec, full_root, guarded)
-    b = replica.replica_table(spark, spec, bucket_root, guarded, buckets=8)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_bucketed_batch_replay_and_emptied_bucket(spark):
-    """Replaying a batch changes nothing; buckets emptied by deletes stay
-    empty instead of falling back to older rows."""
-    from mirrorlog.operators.versions import read_buckets
+    tables = []
+    for buckets in (1, 8):
+        root = tempfile.mkdtemp(prefix="mirrorlog-buckets-")
+        raw = stream_feed(spark, data, 1).filter(F.col("topic") == spec.topic)
+        replica.run_replica(raw, spec, root, guarded, "available_now", buckets).awaitTermination()
+        tables.append(replica.replica_table(spark, spec, root))
+    a, b = tables
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0 < a.count()
+
+
+def test_batch_replay_and_deleted_rows(spark):
+    """Replaying a batch changes nothing, and deleted rows stay away. Without the
+    guard an older change that arrives late brings them back."""
     from mirrorlog.sources.feed import RAW_SCHEMA
     from tests.test_merge_edges import SPEC, msg
 
     root = tempfile.mkdtemp(prefix="mirrorlog-b-")
-    run = replica.bucketed_replica_batches(spark, SPEC, root, buckets=4, guarded=False)
-    schema = spark.createDataFrame([], SPEC.schema_struct()).schema
+    run = replica.replica_batches(spark, SPEC, root, guarded=False, buckets=4)
 
     def table():
-        return sorted(tuple(r) for r in read_buckets(spark, root, schema).collect())
+        return sorted(tuple(r) for r in replica.replica_table(spark, SPEC, root).collect())
 
     creates = [msg(i, "c", after={"id": i, "name": "n", "score": i}, ts=10 + i, src=i) for i in range(1, 9)]
     deletes = [msg(100 + i, "d", before={"id": i, "name": "n", "score": i}, ts=100 + i, src=50 + i) for i in range(1, 9)]
+    snapshot = [msg(200 + i, "r", after={"id": i, "name": "s", "score": i}, ts=10, src=1) for i in (8, 9)]
     run(spark.createDataFrame(creates, RAW_SCHEMA), 0)
     assert table() == [(i, "n", i) for i in range(1, 9)]
     run(spark.createDataFrame(deletes, RAW_SCHEMA), 1)
     assert table() == []
     run(spark.createDataFrame(deletes, RAW_SCHEMA), 1)
+    run(spark.createDataFrame([msg(300, "c", after={"id": None})], RAW_SCHEMA), 2)
     assert table() == []
-    run(spark.createDataFrame(creates[:2], RAW_SCHEMA), 2)
-    assert table() == [(1, "n", 1), (2, "n", 2)]
+    run(spark.createDataFrame(creates[:2] + snapshot, RAW_SCHEMA), 3)
+    assert table() == [(1, "n", 1), (2, "n", 2), (9, "s", 9)]
 
 
 def test_landing_flushes_by_size(spark, sf0001, monkeypatch):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mirrorlog.functions.spec import ColumnSpec, TableSpec, decode_value, encode_value
 from mirrorlog.operators.landing import land_batch
-from mirrorlog.operators.versions import committed_buckets, expire_versions, publish_version, read_latest, write_buckets, write_version
+from mirrorlog.operators.targets import exists, read_target, write_buckets, write_target
 from mirrorlog.plans import replicas
 from mirrorlog.plans.common import all_specs, spec_of
 from mirrorlog.sources.feed import RAW_SCHEMA, stream_feed
@@ -31,9 +31,8 @@ def test_jobs_replace_or_append_to_one_target(spark, sf0001):
     assert replicas.bootstrap_customers(spark, sf0001, mode="append").count() == 2 * n
     rebuilt = replicas.resync_customers(spark, sf0001).count()
     assert replicas.resync_customers(spark, sf0001).count() == rebuilt
-    assert first.count() == n  # its version stays readable after the target was replaced
     with pytest.raises(ValueError):
-        publish_version(first, "unused", mode="ignore")
+        write_target(first, "unused", mode="ignore")
 
 
 def test_streamed_products_hold_the_added_column(spark, sf0001, tmp_path):
@@ -124,21 +123,23 @@ def test_landing_keeps_one_copy_on_both_sides(spark, tmp_path):
     assert sorted((r.topic, r.reason) for r in spark.read.parquet(str(tmp_path / "unrouted")).collect()) == [("heartbeat", "no_table"), ("srv.db.dbo.unknown", "not_declared")]
 
 
-def test_newest_commit_lists_every_bucket(spark, tmp_path):
-    root = str(tmp_path)
-    for version, touched in enumerate([[0, 1], [1], [2], [2]]):
-        write_buckets(spark.createDataFrame([(version, b) for b in touched], "v int, _bucket int"), root, version, touched)
-    assert committed_buckets(spark, root) == {0: 0, 1: 1, 2: 3}
-    assert committed_buckets(spark, root, before=3) == {0: 0, 1: 1, 2: 2}
-    assert committed_buckets(spark, root, before=0) == {}
-
-
-def test_expiry_touches_only_listed_versions(spark, tmp_path):
-    root = str(tmp_path)
-    for v in range(4):
-        write_version(spark.range(v), root, v)
-    own = [1, 2, 3]
-    expire_versions(spark, root, own, keep=1)
-    assert own == [3]
-    assert sorted(p.name for p in tmp_path.iterdir() if p.is_dir()) == ["v=000000000000", "v=000000000003"]
-    assert read_latest(spark, root).count() == 3
+def test_only_the_given_buckets_are_replaced(spark, tmp_path):
+    path, copy = str(tmp_path / "target"), str(tmp_path / "copy")
+    assert read_target(spark, path) is None
+
+    def rows(*pairs):
+        return lambda: spark.createDataFrame(list(pairs), "v int, _bucket int")
+
+    write_buckets(spark, path, copy, rows((1, 0), (2, 1), (3, 1)))
+    write_buckets(spark, path, copy, lambda: read_target(spark, path).filter("_bucket = 1 and v = 3").selectExpr("v + 10 as v", "_bucket"))
+    assert sorted(map(tuple, read_target(spark, path).collect())) == [(1, 0), (13, 1)]
+    assert not exists(spark, copy)
+
+
+def test_an_interrupted_batch_is_finished_from_its_copy(spark, tmp_path):
+    """A run that ended while it replaced buckets left its copy behind."""
+    path, copy = str(tmp_path / "target"), str(tmp_path / "copy")
+    spark.createDataFrame([(7, 2)], "v int, _bucket int").write.parquet(copy)
+    write_buckets(spark, path, copy, lambda: pytest.fail("computed again"))
+    assert list(map(tuple, read_target(spark, path).collect())) == [(7, 2)]
+    assert exists(spark, copy)  # made by another run, so it stays
