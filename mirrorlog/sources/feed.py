@@ -56,6 +56,8 @@ def read_changes(
     ``startingOffsets``. Other formats read files of raw messages at the
     path ``source`` and keep the listed topics and, when ``start`` is a map
     ``{topic: {partition: offset}}`` or an int, the messages from there on.
+    ``latest`` then means the messages that arrive after this call. To resume such
+    a stream, keep its ``end_positions`` and pass them to ``after_positions``.
     """
     topic_list = [topics] if isinstance(topics, str) else list(topics)
     if fmt == "kafka":
@@ -80,8 +82,31 @@ def read_changes(
             F.col("value").cast("string").alias("record_content"),
         )
     reader = spark.readStream.schema(RAW_SCHEMA) if streaming else spark.read.schema(RAW_SCHEMA)
-    df = reader.format(fmt).options(**(options or {})).load(source)
-    return from_offset(df.filter(F.col("topic").isin(*topic_list)), start)
+    df = reader.format(fmt).options(**(options or {})).load(source).filter(F.col("topic").isin(*topic_list))
+    if start == "latest":
+        here = spark.read.schema(RAW_SCHEMA).format(fmt).load(source).filter(F.col("topic").isin(*topic_list))
+        return after_positions(df, end_positions(here))
+    return from_offset(df, start)
+
+
+def end_positions(raw: DataFrame) -> dict[str, dict[int, int]]:
+    """The next offset of every topic partition: one number per partition."""
+    ends = raw.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end")).collect()
+    out: dict[str, dict[int, int]] = {}
+    for r in ends:
+        out.setdefault(r.topic, {})[r.partition] = r.end
+    return out
+
+
+def after_positions(raw: DataFrame, positions: dict[str, dict[int, int]]) -> DataFrame:
+    """Messages at or after recorded positions. Partitions without one are read from their start."""
+    return raw.filter(F.col("offset") >= _recorded(positions))
+
+
+def _recorded(positions: dict[str, dict[int, int]]) -> Column:
+    """The recorded position of a message's partition, 0 without one."""
+    known = [F.lit(x) for topic, ends in positions.items() for partition, end in ends.items() for x in (f"{topic}/{partition}", end)]
+    return F.coalesce(F.try_element_at(F.create_map(*known), F.concat_ws("/", "topic", "partition")), F.lit(0)) if known else F.lit(0)
 
 
 def from_offset(raw: DataFrame, start: str | int | dict = "earliest") -> DataFrame:
