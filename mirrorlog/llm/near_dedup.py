@@ -5,9 +5,10 @@ Jaccard similarity of at least 0.75. Every set gets a MinHash signature of
 ``CHUNKS * VALUES`` values of 16 bits. Signatures that differ in fewer than
 ``2 * CHUNKS`` values agree in all but at most one value of some chunk
 (pigeonhole), so every set is filed under each chunk with each single value
-left out, and all such pairs meet in a bucket. A pair at similarity 0.75 misses
-every bucket with a probability below one in a million. Links are then decided
-on the full sets.
+left out, and all such pairs meet in a bucket. Pairs that meet but whose
+signatures differ in more than ``FARTHEST`` values are dropped. A pair at
+similarity 0.75 misses every bucket, or is dropped, with a probability of about
+one in a million each. Links are then decided on the full sets.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ VALUES = 5
 PERCENT = 75
 #: Shingles that one comparing task holds of each of its two blocks.
 BLOCK_SHINGLES = 1 << 20
-#: Tasks that look up the smallest id of one large group.
-SALTS = 32
+#: Signature values in which two sets may differ and still be compared. At similarity 0.75 about 18 of the 70 differ.
+FARTHEST = 36
+#: A key with more than this share of all rows is looked up in a broadcast table, which so has at most 1000 rows.
+HOT_SHARE = 0.001
 #: Members compared with all others before the largest component so far is fixed.
 PIVOTS = 8
 
@@ -49,7 +52,7 @@ def _distinct_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     return np.concatenate(sets), np.concatenate(([0], np.cumsum(sizes))), mix(totals + sizes.astype(np.uint64))
 
 
-def _signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def minhash(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One row of 16-bit MinHash values per non-empty set."""
     starts = bounds[:-1][np.diff(bounds) > 0]
     out = np.empty((len(starts), CHUNKS * VALUES), np.uint16)
@@ -64,7 +67,7 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles, bounds, nodes = _distinct_shingles(data, offsets)
             sizes = np.diff(bounds)
             signatures = np.zeros((len(sizes), CHUNKS * VALUES), np.uint16)
-            signatures[sizes > 0] = _signatures(shingles, bounds)
+            signatures[sizes > 0] = minhash(shingles, bounds)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(row, len(sizes)),
@@ -96,30 +99,36 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
-def link_sets(nodes: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:
+def link_sets(nodes: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, signatures: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links that connect exactly the sets that chains of similar sets connect.
 
-    Compares through posting lists of shared shingles. After a few pivots, the
-    members of the largest component are met only from outside it, so a large
-    group of copies costs its size times its outliers, not its size squared.
+    Only sets that are not connected yet, have a fitting size and a signature
+    near enough are counted out in full. After a few pivots, the members of the
+    largest component are met only from outside it, so a large group of copies
+    costs its size times its outliers, not its size squared.
     """
     sizes = np.diff(bounds)
-    _, codes, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    postings = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(codes, kind="stable")]
-    first = np.cumsum(counts) - counts
+    codes = np.unique(shingles, return_inverse=True)[1]
+    held = np.zeros(len(shingles), np.int64)
     labels, links, hub = np.arange(len(nodes)), [], None
     for i in range(len(nodes)):
         if i == PIVOTS:
             hub = int(np.bincount(labels).argmax())
         if hub is not None and labels[i] == labels[hub]:
             continue
+        fitting = 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+        near = np.flatnonzero(fitting & (labels != labels[i]))
+        near = near[np.count_nonzero(signatures[near] != signatures[i], axis=1) <= FARTHEST]
+        if not len(near):
+            continue
         mine = codes[bounds[i] : bounds[i + 1]]
-        shared = np.bincount(postings[_ranges(first[mine], counts[mine])], minlength=len(nodes))
-        linked = np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes - shared))
+        held[mine] = 1
+        shared = np.add.reduceat(held[codes[_ranges(bounds[near], sizes[near])]], np.cumsum(sizes[near]) - sizes[near])
+        held[mine] = 0
+        linked = near[100 * shared >= percent * (sizes[i] + sizes[near] - shared)]
         others, at = np.unique(labels[linked], return_index=True)
-        if len(others) > 1:
-            links += [(int(nodes[i]), int(nodes[linked[k]])) for k, label in zip(at, others, strict=True) if label != labels[i]]
-            labels[np.isin(labels, others)] = labels[i]
+        links += [(int(nodes[i]), int(nodes[k])) for k in linked[at]]
+        labels[np.isin(labels, others)] = labels[i]
     return links
 
 
@@ -127,7 +136,8 @@ def _compare(table: pa.Table) -> pa.Table:
     table = table.combine_chunks()
     sets = table["shingles"].to_pylist()
     bounds = np.concatenate(([0], np.cumsum([len(s) // 8 for s in sets])))
-    links = link_sets(table["node"].to_numpy(), np.frombuffer(b"".join(sets), np.uint64), bounds)
+    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(sets), -1)
+    links = link_sets(table["node"].to_numpy(), np.frombuffer(b"".join(sets), np.uint64), bounds, signatures)
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
@@ -158,7 +168,19 @@ def _links(docs: DataFrame, digests: DataFrame) -> DataFrame:
         .select("anchor", "node", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
     )
     texts = docs.select("text").mapInArrow(candidate_sets, "node long, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
-    return placed.join(texts, "node").groupBy("anchor", "left", "right").applyInArrow(_compare, "a long, b long")
+    return placed.join(texts.join(sets.select("node", "signature"), "node"), "node").groupBy("anchor", "left", "right").applyInArrow(_compare, "a long, b long")
+
+
+def _look_up(rows: DataFrame, table: DataFrame, key: str, total: int) -> DataFrame:
+    """Left join with a table of one row per key, whose ``rows`` says how many of the ``total`` rows have that key.
+
+    Frequent keys are looked up where their rows are, so no task gathers them.
+    """
+    frequent = F.col("rows") > F.lit(HOT_SHARE * total)
+    here = rows.join(F.broadcast(table.where(frequent).withColumn("found", F.lit(True))), key, "left")
+    done = F.col("found") | F.col(key).isNull()
+    others = here.where(~F.coalesce(done, F.lit(False))).select(rows.columns)
+    return here.where(done).drop("found").unionByName(others.join(table.where(~frequent), key, "left"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -179,12 +201,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     digests = write_table(docs.mapInArrow(_digest, "id long, n_shingles long, node long, signature binary"), run_folder(docs.sparkSession, "near_dedup_digests"))
+    spark = docs.sparkSession
     components = connected_components(_links(docs, digests))
-    rooted = digests.select("id", "n_shingles", "node").join(components, "node", "left").select("id", "n_shingles", F.coalesce("component", "node").alias("root"))
-    # Only groups of several rows are looked up, and a large one from SALTS places.
-    groups = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("smallest"), F.count("*").alias("rows")).where("rows > 1")
-    salted = groups.select("root", "smallest", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    found = rooted.withColumn("salt", F.pmod(F.xxhash64("id", F.monotonically_increasing_id()), F.lit(SALTS))).join(salted, ["root", "salt"], "left")
+    # Copies are counted per set and sets per group; only groups of several rows are looked up.
+    sets = digests.where("node is not null").groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    rooted = sets.join(components, "node", "left").select("node", "first", "copies", F.coalesce("component", "node").alias("root"))
+    rooted = write_table(rooted, run_folder(spark, "near_dedup_sets"))
+    groups = rooted.groupBy("root").agg(F.min("first").alias("smallest"), F.count("*").alias("rows")).where("rows > 1")
+    named = _look_up(rooted, groups, "root", rooted.count()).where("copies > 1 or rows > 1")
+    named = write_table(named.select("node", F.coalesce("smallest", "first").alias("smallest"), F.col("copies").alias("rows")), run_folder(spark, "near_dedup_groups"))
+    found = _look_up(digests.select("id", "n_shingles", "node"), named, "node", digests.count())
     component = F.coalesce("smallest", "id")
     return found.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"))
 

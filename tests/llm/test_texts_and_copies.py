@@ -11,8 +11,8 @@ import pyarrow as pa
 from mirrorlog.llm.components import connected_components
 from mirrorlog.llm.decontamination import leaked_items, tiles
 from mirrorlog.llm.fingerprints import GRAM, WINDOW, compare_fingerprints, winnow
-from mirrorlog.llm.near_dedup import link_sets, near_duplicates
-from mirrorlog.llm.texts import pieces, shingle_hashes, word_hashes
+from mirrorlog.llm.near_dedup import link_sets, minhash, near_duplicates
+from mirrorlog.llm.texts import mix, pieces, shingle_hashes, word_hashes
 
 ODD_TEXTS = [None, "", " \n\t", "one", "One", "a b c d e f", "A B\tC D\nE F", "é É 日本 😀 x y", "x " * 5000]
 
@@ -67,7 +67,8 @@ def test_links_connect_what_all_pairs_connect():
     for _ in range(20):
         core = rng.integers(0, 60, 40)
         sets = [np.unique(np.where(rng.random(40) < 0.12, rng.integers(60, 999, 40), core)).astype(np.uint64) for _ in range(40)]
-        links = link_sets(np.arange(40), np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+        bounds = np.cumsum([0, *map(len, sets)])
+        links = link_sets(np.arange(40), np.concatenate(sets), bounds, minhash(mix(np.concatenate(sets)), bounds))
         similar = [(a, b) for a in range(40) for b in range(a) if 100 * len(np.intersect1d(sets[a], sets[b])) >= 75 * len(np.union1d(sets[a], sets[b]))]
 
         def roots(pairs):
@@ -80,6 +81,16 @@ def test_links_connect_what_all_pairs_connect():
         assert roots(links) == roots(similar) and set(links) <= {p for a, b in similar for p in ((a, b), (b, a))}
 
 
+def test_loosely_similar_texts_are_told_apart(spark):
+    """A family of pages with one template: 60 pages that share half their words, each with a copy and a near copy."""
+    template, rows = " ".join(f"menu{i}" for i in range(100)), []
+    for page in range(60):
+        own = [f"p{page}w{i}" for i in range(100)]
+        rows += [template + " " + " ".join(own)] * 2 + [template + " " + " ".join([*own[:-1], "edited"])]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(5)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {i: i - i % 3 for i in range(180)}
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "a long, b long")
     found = {r.node: r.component for r in connected_components(chain).collect()}
