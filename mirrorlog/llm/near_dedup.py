@@ -141,6 +141,18 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
+def _look_up(rows: DataFrame, table: DataFrame, key: str, total: int) -> DataFrame:
+    """Left join with a table of one row per key, whose ``rows`` says how many of the ``total`` rows have that key.
+
+    Frequent keys are looked up where their rows are, so no task gathers them.
+    """
+    frequent = F.col("rows") > F.lit(HOT_SHARE * total)
+    here = rows.join(F.broadcast(table.where(frequent).withColumn("found", F.lit(True))), key, "left")
+    done = F.col("found") | F.col(key).isNull()
+    others = here.where(~F.coalesce(done, F.lit(False))).select(rows.columns)
+    return here.where(done).drop("found").unionByName(others.join(table.where(~frequent), key, "left"))
+
+
 def _links(docs: DataFrame, digests: DataFrame) -> DataFrame:
     """Links between different sets, enough to connect every component."""
     sets = digests.where("node is not null").groupBy("node").agg(F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
@@ -160,10 +172,10 @@ def _links(docs: DataFrame, digests: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(content, pa.binary())], ["node", "shingles"])
 
     sized = members.join(sets.select("node", "n_shingles"), "node")
-    blocks = sized.groupBy("anchor").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = sized.groupBy("anchor").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("rows"))
     own = F.expr("cast(pmod(xxhash64(node), blocks) as int)")
     placed = (
-        members.join(blocks, "anchor")
+        _look_up(members, blocks, "anchor", members.count())
         .select("anchor", "node", own.alias("own"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
         .select("anchor", "node", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
     )
@@ -171,18 +183,6 @@ def _links(docs: DataFrame, digests: DataFrame) -> DataFrame:
     return placed.join(texts.join(sets.select("node", "signature"), "node"), "node").groupBy("anchor", "left", "right").applyInArrow(_compare, "a long, b long")
 
 
-def _look_up(rows: DataFrame, table: DataFrame, key: str, total: int) -> DataFrame:
-    """Left join with a table of one row per key, whose ``rows`` says how many of the ``total`` rows have that key.
-
-    Frequent keys are looked up where their rows are, so no task gathers them.
-    """
-    frequent = F.col("rows") > F.lit(HOT_SHARE * total)
-    here = rows.join(F.broadcast(table.where(frequent).withColumn("found", F.lit(True))), key, "left")
-    done = F.col("found") | F.col(key).isNull()
-    others = here.where(~F.coalesce(done, F.lit(False))).select(rows.columns)
-    return here.where(done).drop("found").unionByName(others.join(table.where(~frequent), key, "left"))
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents that chains of near-duplicate links connect.
 
