@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mirrorlog.llm.filters import hash_bitmap, in_bitmap
@@ -102,13 +102,16 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     and rows without an id match nothing; an item listed twice counts once.
 
     Only words that may start a shared run leave the scan of the documents:
-    a bitmap of fixed size, made from the items' seeds, drops the others.
+    a bitmap of fixed size, made from the items' seeds, drops the others. Pairs
+    that share too few seeds to reach the coverage are not tiled.
     """
     items = _seeds(benchmark.where("item_id is not null").select("item_id", "text"), "item_id").distinct()
     items = items.select("item_id", "seed", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
     seeds = _seeds(docs.where("doc_id is not null").select("doc_id", "text"), "doc_id", hash_bitmap(items, "seed")).drop("words")
-    pairs = seeds.join(items, "seed").groupBy("doc_id", "item_id")
-    found = pairs.applyInArrow(_tile, "doc_id long, item_id long, item_words long, covered long, tiles array<struct<doc_at: long, item_at: long, words: long>>")
+    # A seed covers five words at most. The window and the groups share one shuffle and one sort.
+    shared = F.count("*").over(Window.partitionBy("doc_id", "item_id"))
+    met = seeds.join(items, "seed").withColumn("shared", shared).where(F.col("shared") * SHINGLE_WORDS / F.col("item_words") >= coverage).drop("shared")
+    found = met.groupBy("doc_id", "item_id").applyInArrow(_tile, "doc_id long, item_id long, item_words long, covered long, tiles array<struct<doc_at: long, item_at: long, words: long>>")
     return found.withColumn("coverage", F.col("covered") / F.col("item_words")).where(F.col("coverage") >= coverage)
 
 
