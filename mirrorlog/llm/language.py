@@ -84,7 +84,8 @@ def fit_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, centroids:
     """Learn centroids from rows with ``doc_id``, ``text`` and a non-null ``lang``.
 
     Takes at most ``sample_texts`` texts, about as many of each language as of
-    any other (all of a rare one), chosen by a hash of the id. Only their trigram counts reach the
+    any other (all of a rare one), chosen by a hash of the id. Rows that share an id are one
+    text of the sample. Only trigram counts reach the
     driver. Without labelled rows the model knows no language.
     """
     labelled = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang")
@@ -96,12 +97,15 @@ def fit_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, centroids:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in pieces(batch.column(1), rows=256):
+            for row, data, offsets in pieces(batch.column(2), rows=256):
                 counts = np.minimum(trigram_counts(data, offsets), 65535).astype(np.uint16)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(counts)), pa.array([c.tobytes() for c in counts], pa.binary())], ["lang", "counts"])
+                named = [c.slice(row, len(counts)) for c in batch.columns[:2]]
+                yield pa.RecordBatch.from_arrays([*named, pa.array([c.tobytes() for c in counts], pa.binary())], ["doc_id", "lang", "counts"])
 
     texts = docs.where("lang is not null").select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
-    rows = texts.select("lang", "text").mapInArrow(count, "lang string, counts binary").toArrow()
+    counted = texts.select("doc_id", "lang", "text").mapInArrow(count, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, counts binary")
+    one_per_id = counted.groupBy("doc_id").agg(F.min(F.struct("lang", "counts")).alias("one")).select("doc_id", "one.*")
+    rows = one_per_id.toArrow().sort_by("doc_id")
     names = np.array(rows["lang"].to_pylist(), object)
     counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint16).reshape(-1, DIMENSIONS).astype(np.float32)
     weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)

@@ -35,6 +35,12 @@ def test_languages_on_held_out_texts(spark, docs, sf001):
     assert {r.lang_pred for r in language.predict_languages(docs.limit(5), nothing).collect()} == {"und"}
 
 
+def test_rows_that_share_an_id_are_one_sample(spark, docs):
+    once, often = (language.fit_languages(d, sample_texts=10**6) for d in (docs, docs.union(docs).union(docs)))
+    assert once.languages == often.languages and once.least == often.least
+    assert np.array_equal(once.centroids, often.centroids)
+
+
 def test_short_texts_in_unknown_languages_are_rejected(spark, docs):
     foreign = [
         "Сегодня утром мы долго ждали поезд на вокзале",
