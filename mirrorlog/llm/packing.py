@@ -43,6 +43,16 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Byte offsets at which texts, words and white space begin, and the end of the data."""
+    kind = _KIND[data]
+    meeting = kind[:-1] * kind[1:]
+    cut = np.ones(len(data) + 1, bool)
+    cut[1:-1] = (kind[:-1] != kind[1:]) & ((meeting == _SPACE) | (meeting == _ALNUM * _SIGN))
+    cut[offsets] = True
+    return np.flatnonzero(cut).astype(np.int32)
+
+
 class WordEncoder:
     """Encodes whole texts with a tokenizer that never joins words across white space.
 
@@ -82,20 +92,13 @@ class WordEncoder:
         """Token ids of each text."""
         if not len(data):
             return [np.zeros(0, np.uint32)] * (len(offsets) - 1)
-        kind = _KIND[data]
-        meeting = kind[:-1] * kind[1:]
-        cut = np.ones(len(data) + 1, bool)
-        cut[1:-1] = (kind[:-1] != kind[1:]) & ((meeting == _SPACE) | (meeting == _ALNUM * _SIGN))
-        cut[offsets] = True
-        bounds, lowered = np.flatnonzero(cut), _LOWER[data]
-        words = pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(lowered)]).dictionary_encode()
+        bounds, lowered = word_bounds(data, offsets), _LOWER[data]
+        words = pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(lowered)]).dictionary_encode()
         found = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        known, codes = np.frombuffer(b"".join(found), np.uint32), words.indices.to_numpy()
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        lengths = sizes[codes]
-        ends = np.concatenate(([0], np.cumsum(lengths)))
-        ids = known[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], lengths)]
-        at = ends[np.searchsorted(bounds, offsets)]
+        ends = np.zeros(len(found) + 1, np.int32)
+        np.cumsum(np.fromiter(map(len, found), np.int32, len(found)) // 4, out=ends[1:])
+        spelled = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.uint32))).take(words.indices)
+        ids, at = spelled.values.to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(bounds, offsets)]
         out = [ids[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
         whole = lowered.tobytes()
         for i in range(len(out)) if any(s in whole for s in self.special) else ():
@@ -124,21 +127,23 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
             _encoders[name] = WordEncoder(shared.value)
         for batch in batches:
             for row, data, offsets in pieces(batch.column(1), RUN_BYTES):
-                rows, starts, parts = [], [], []
+                rows, starts, lengths, contents = [], [], [], []
                 for i, ids in enumerate(_encoders[name].encode(data, offsets)):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     for start in range(0, len(ids), capacity):
                         rows.append(row + i)
                         starts.append(start)
-                        parts.append(ids[start : start + capacity])
+                        part = ids[start : start + capacity]
+                        lengths.append(len(part))
+                        contents.append(crc32(part) if checksums else part.tobytes())
                 starts = np.array(starts, np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(rows, pa.int64())),
                         pa.array((starts // capacity).astype(np.int32)),
                         pa.array(starts),
-                        pa.array([len(p) for p in parts], pa.int64()),
-                        pa.array(map(crc32, parts), pa.int64()) if checksums else pa.array([p.tobytes() for p in parts], pa.binary()),
+                        pa.array(lengths, pa.int64()),
+                        pa.array(contents, pa.int64() if checksums else pa.binary()),
                     ],
                     ["doc_id", "piece", "start", "length", content.split()[0]],
                 )
