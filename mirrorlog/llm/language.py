@@ -123,22 +123,24 @@ def fit_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, centroids:
     return LanguageModel(tuple(languages), weights, centres, REJECT_SHARE * float(nearest.min()) if len(nearest) else 0.0)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def predict_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
     """Language of every whole text: the columns in ``keep``, then ``lang_pred, score, rejected``.
 
-    Predicts from ``text`` only. ``lang_pred`` is a learned language, or
+    Predicts from the column ``text`` only. ``lang_pred`` is a learned language, or
     ``und`` when the text is null or has no letter (or nothing was learned);
     ``score`` (0 to 1) is the language's share against the others. ``rejected``
     marks ``und`` and texts that are far from every centroid, as in a language
     that was not learned. Repeated rows and ids are predicted row by row.
     """
     names = sorted(set(model.languages))
+    sent = docs.select(*keep, *(() if text in keep else (text,)))
+    at = sent.columns.index(text)
     shared = docs.sparkSession.sparkContext.broadcast((model, names, np.array([names.index(x) for x in model.languages], int)))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned, languages, group = shared.value
         for batch in batches:
-            for row, data, offsets in pieces(batch.column(len(keep)), rows=256):
+            for row, data, offsets in pieces(batch.column(at), rows=256):
                 n = len(offsets) - 1
                 counts = trigram_counts(data, offsets)
                 letters = counts.sum(axis=1)
@@ -161,9 +163,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, ..
                     [*keep, "lang_pred", "score", "rejected"],
                 )
 
-    kept = docs.select(*keep)
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "lang_pred string, score double, rejected boolean"])
-    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(predict, schema)
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in sent.schema.fields[: len(keep)]), "lang_pred string, score double, rejected boolean"])
+    return sent.mapInArrow(predict, schema)
 
 
 def held_out(column: str = "doc_id", folds: int = 4, fold: int = 2) -> F.Column:
