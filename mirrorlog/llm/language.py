@@ -162,6 +162,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, ..
                     [*(c.slice(row, n) for c in batch.columns[: len(keep)]), pa.array(best, pa.string()), pa.array(score), pa.array(rejected)],
                     [*keep, "lang_pred", "score", "rejected"],
                 )
+        pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in sent.schema.fields[: len(keep)]), "lang_pred string, score double, rejected boolean"])
     return sent.mapInArrow(predict, schema)

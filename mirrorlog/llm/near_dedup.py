@@ -77,6 +77,7 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ],
                 ["id", "n_shingles", "node", "signature"],
             )
+    pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
 
 
 def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,6 +171,7 @@ def _links(docs: DataFrame, digests: DataFrame) -> DataFrame:
                 content = [shingles[bounds[r] : bounds[r + 1]].tobytes() for r in rows]
                 nodes = mix(np.array([np.frombuffer(c, np.uint64).sum(dtype=np.uint64) for c in content], np.uint64) + np.diff(bounds)[rows].astype(np.uint64))
                 yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(content, pa.binary())], ["node", "shingles"])
+        pa.default_memory_pool().release_unused()
 
     sized = members.join(sets.select("node", "n_shingles"), "node")
     blocks = sized.groupBy("anchor").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("rows"))

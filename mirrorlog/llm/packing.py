@@ -147,6 +147,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
                     ],
                     ["doc_id", "piece", "start", "length", content.split()[0]],
                 )
+        pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
 
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id long, piece int, start long, length long, {content}")
 
