@@ -9,11 +9,13 @@ and which rows need repair.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorlog.functions.envelope import CHANGE_ID, CHANGE_OPS, decode_messages, distinct_messages, times_in_micros
-from mirrorlog.functions.order import order_struct
+from mirrorlog.functions.order import order_fields, order_struct
 from mirrorlog.functions.spec import TableSpec, image_columns
 from mirrorlog.operators import apply
 from mirrorlog.operators.keys import row_key
@@ -21,16 +23,25 @@ from mirrorlog.operators.sinks import run_folder, write_table
 from mirrorlog.operators.spans import disjoint_spans, locate
 from mirrorlog.plans.common import BOTH_FEEDS_SQL, COMMIT_ORDER_SQL, JOURNAL, both_catalogs, both_feeds
 from mirrorlog.plans.replicas import current_target, publish
+from mirrorlog.plans.tables import PARALLEL_TABLES
 from mirrorlog.sources.catalog import table_specs
 from mirrorlog.sources.feed import read_table
 
 
+def applied_spans(journal: DataFrame) -> DataFrame:
+    """When the messages of each topic were applied, as ``operators.spans.locate`` takes it.
+
+    Written, so that Spark knows how small it is before it joins all messages to it.
+    """
+    spans = disjoint_spans(journal.filter(F.col("committed_at").isNotNull()), "topic", "from_time", "until_time", "batch_id")
+    return write_table(spans, run_folder(journal.sparkSession, "applied_spans"))
+
+
 def journalled(messages: DataFrame, journal: DataFrame) -> DataFrame:
     """Messages of the topics that the journal lists, with ``batch_id``: the first
     batch that applied them, null where none did."""
-    applied = disjoint_spans(journal.filter(F.col("committed_at").isNotNull()), "topic", "from_time", "until_time", "batch_id")
     followed = messages.join(journal.select("topic").distinct(), "topic", "left_semi")
-    return locate(followed, applied, "topic", "create_time", "batch_id")
+    return locate(followed, applied_spans(journal), "topic", "create_time", "batch_id")
 
 
 def replica_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,16 +82,29 @@ def transaction_atomicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_transaction.filter("first_batch < last_batch or (first_batch is not null and n_pending > 0)")
 
 
-def missed_changes(events: DataFrame, journal: DataFrame, specs: list[TableSpec]) -> DataFrame:
-    """The newest event of each row whose newest event no batch applied.
+def row_states(events: DataFrame, journal: DataFrame, specs: list[TableSpec]) -> DataFrame:
+    """Per topic and row of the keyed tables, its ``newest`` event and its newest ``applied`` one.
 
-    Rows without a key are left out. One event per row crosses the shuffle from
-    each task, however busy the row.
+    An event without a key is a row of its own, with its message in ``aside``.
+    All of it comes from one pass over the events, and one event per row crosses
+    the shuffle from each task, however busy the row.
     """
-    keyed = events.select("*", row_key(specs).alias("row_key")).filter(F.col("row_key").isNotNull())
-    columns = ["op", "commit_lsn", "create_time", "before", "after"]
-    newest = keyed.groupBy("topic", "row_key").agg(F.max_by(F.struct(*columns), order_struct("commit")).alias("_e")).select("topic", "row_key", "_e.*")
-    return journalled(newest, journal).filter(F.col("batch_id").isNull()).drop("batch_id", "create_time")
+    keyed = events.select("*", row_key(specs).alias("row_key")).filter(F.col("topic").isin([s.topic for s in specs if s.keys]))
+    placed = locate(keyed, applied_spans(journal), "topic", "create_time", "batch_id")
+    event = F.when(F.col("row_key").isNotNull(), F.struct("op", *order_fields("commit"), "before", "after", "batch_id"))
+    message = F.when(F.col("row_key").isNull(), F.struct("partition", "offset", "create_time", "key", "record_content"))
+    unnamed = F.when(F.col("row_key").isNull(), F.struct("partition", "offset"))
+    order = order_struct("commit")
+    return placed.groupBy("topic", "row_key", unnamed.alias("_message_id")).agg(
+        F.max_by(event, order).alias("newest"), F.max_by(event, F.when(F.col("batch_id").isNotNull(), order)).alias("applied"),
+        F.max(message).alias("aside"),
+    ).drop("_message_id")
+
+
+def missed_changes(states: DataFrame, journal: DataFrame) -> DataFrame:
+    """The newest event of each row whose newest event no batch applied, for topics that the journal lists."""
+    missed = states.filter("row_key is not null and newest.batch_id is null").join(journal.select("topic").distinct(), "topic", "left_semi")
+    return missed.select("topic", "row_key", "newest.op", "newest.commit_lsn", "newest.before", "newest.after")
 
 
 def repair_target(target: DataFrame, missed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -100,21 +124,22 @@ def repair_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = sorted(table_specs(both_catalogs(spark, data_dir)).values(), key=lambda s: s.full_name)
     events = times_in_micros(decode_messages(both_feeds(spark, data_dir))).filter("is_valid")
     folder = run_folder(spark, "repair_missed_changes")
-    missed = write_table(missed_changes(events, journal, specs), f"{folder}/missed")
-    keyed_topics = [s.topic for s in specs if s.keys]
-    no_key = events.filter(F.col("topic").isin(keyed_topics) & row_key(specs).isNull())
-    distinct_messages(no_key.select("topic", "partition", "offset", "create_time", "key", "record_content")).write.parquet(f"{folder}/set_aside")
+    states = write_table(row_states(events, journal, specs), f"{folder}/states", partition_by=["topic"])
+    states.filter("row_key is null").select("topic", "aside.*").write.parquet(f"{folder}/set_aside")
+    missed = write_table(missed_changes(states, journal), f"{folder}/missed")
     # One row per replicated topic.
     lagging = {r.topic for r in missed.select("topic").distinct().collect()}
-    for spec in specs:
-        if spec.topic in lagging:
-            target = current_target(spark, spec)
-            if target is None:
-                own = events.filter(F.col("topic") == spec.topic)
-                target = apply.resync(journalled(own, journal).filter(F.col("batch_id").isNotNull()), spec)
-            # Written aside first, since it reads the target that it replaces.
-            repaired = write_table(repair_target(target, missed.filter(F.col("topic") == spec.topic), spec), f"{folder}/{spec.full_name}", spec.names)
-            publish(spark, "repair_missed_changes", repaired, spec)
+
+    def repair(spec: TableSpec) -> None:
+        target = current_target(spark, spec)
+        if target is None:
+            target = apply.resync(states.filter((F.col("topic") == spec.topic) & F.col("applied").isNotNull()).select("applied.*"), spec)
+        # Written aside first, since it reads the target that it replaces.
+        repaired = write_table(repair_target(target, missed.filter(F.col("topic") == spec.topic), spec), f"{folder}/{spec.full_name}", spec.names)
+        publish(spark, "repair_missed_changes", repaired, spec)
+
+    with ThreadPoolExecutor(PARALLEL_TABLES) as pool:
+        list(pool.map(repair, [s for s in specs if s.topic in lagging]))
     action = F.when(F.col("op") == "d", "delete").otherwise("upsert")
     return missed.select("topic", F.col("row_key")[0].try_cast("bigint").alias("row_key"), action.alias("action"), "commit_lsn")
 

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from mirrorlog.sources.feed import from_offset, read_changes
+from mirrorlog.functions.envelope import decode_messages
+from mirrorlog.sources.feed import from_offset, read_changes, read_feed
 
 
 def test_read_changes_from_files_and_offsets(spark, sf0001):
@@ -48,3 +49,9 @@ def test_stream_of_changes_from_files(spark, sf0001):
     got = spark.table("changes_probe").count()
     want = spark.read.parquet(path).filter("topic = 'ingestsrv1.shopdb.dbo.customers'").count()
     assert got == want
+
+
+def test_messages_are_parsed_once(spark, sf0001):
+    """However many columns and conditions use a message, its JSON is parsed in one place of the plan."""
+    events = decode_messages(read_feed(spark, sf0001)).filter("is_valid and op <> 'd'")
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
