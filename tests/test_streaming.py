@@ -219,3 +219,14 @@ def test_landing_flushes_by_size(spark, sf0001, monkeypatch):
     streams.land(spark, folder, out)
     batches = [f for f in os.listdir(f"{out}/_checkpoints/landing/commits") if f.isdigit()]
     assert len(batches) >= 4
+
+
+def test_landing_fills_the_tasks_of_a_micro_batch(spark, sf0001, monkeypatch):
+    """The size limit is for each writing task, so a micro-batch takes as many files as there are tasks."""
+    folder = _split_feed(spark, sf0001, [[d] for d in range(1, 5)])
+    files = [os.path.getsize(os.path.join(at, f)) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+    monkeypatch.setattr(streams, "FLUSH_BYTES", max(files))
+    out = tempfile.mkdtemp(prefix="landing-")
+    streams.land(spark, folder, out)
+    batches = [f for f in os.listdir(f"{out}/_checkpoints/landing/commits") if f.isdigit()]
+    assert len(batches) == 1
