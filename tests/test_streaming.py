@@ -230,3 +230,12 @@ def test_landing_fills_the_tasks_of_a_micro_batch(spark, sf0001, monkeypatch):
     streams.land(spark, folder, out)
     batches = [f for f in os.listdir(f"{out}/_checkpoints/landing/commits") if f.isdigit()]
     assert len(batches) == 1
+
+
+def test_text_copy_is_compressed(spark, sf0001):
+    """The copy of the feed as text takes a small part of the text's own size."""
+    out = tempfile.mkdtemp(prefix="text-")
+    landing_stream.tee_stream(stream_feed(spark, sf0001), f"{out}/text", f"{out}/_checkpoint", "available_now").awaitTermination()
+    stored = sum(os.path.getsize(f"{out}/text/{f}") for f in os.listdir(f"{out}/text") if f.startswith("part-"))
+    lines = [r.value for r in spark.read.text(f"{out}/text").collect()]
+    assert lines and stored < sum(map(len, lines)) / 5
