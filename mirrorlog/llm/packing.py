@@ -12,7 +12,6 @@ import os
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -111,16 +110,13 @@ class WordEncoder:
 _encoders: dict[int, WordEncoder] = {}
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0, checksums: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
     """Every document's tokens, ended by ``end_id`` and cut only beyond ``capacity``.
 
-    Returns ``doc_id, piece, start, length, ids`` (little-endian 32-bit ids), or
-    with ``checksums`` the CRC-32 of those bytes as ``ids_crc32`` instead.
-    Null and empty texts have the end id alone. Repeated rows are repeated.
+    Returns ``doc_id, piece, start, length, ids`` (little-endian 32-bit ids). Null and empty texts have the end id alone. Repeated rows are repeated.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared, name = docs.sparkSession.sparkContext.broadcast(definition), hash(definition)
-    content = "ids_crc32 long" if checksums else "ids binary"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if name not in _encoders:  # kept by the worker for its next tasks
@@ -135,7 +131,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
                         starts.append(start)
                         part = ids[start : start + capacity]
                         lengths.append(len(part))
-                        contents.append(crc32(part) if checksums else part.tobytes())
+                        contents.append(part.tobytes())
                 starts = np.array(starts, np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -143,13 +139,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
                         pa.array((starts // capacity).astype(np.int32)),
                         pa.array(starts),
                         pa.array(lengths, pa.int64()),
-                        pa.array(contents, pa.int64() if checksums else pa.binary()),
+                        pa.array(contents, pa.binary()),
                     ],
-                    ["doc_id", "piece", "start", "length", content.split()[0]],
+                    ["doc_id", "piece", "start", "length", "ids"],
                 )
         pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
 
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id long, piece int, start long, length long, {content}")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def fill_sequences(lengths: np.ndarray, capacity: int, documents: int, attention: int) -> tuple[np.ndarray, np.ndarray]:
@@ -209,16 +205,20 @@ def pack_pieces(parts: DataFrame, capacity: int = SEQUENCE_TOKENS, documents: in
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Pack ``doc_id, text`` rows: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    """Pack ``doc_id, text`` rows: ``doc_id, piece, start, length, ids, sequence_id, offset``.
 
-    The plan names each piece by its span of the document's ids and carries a
-    checksum instead of the ids, so only numbers are shuffled. Other columns
-    are ignored; an empty table gives an empty plan.
+    Each row holds the token ids of one piece (little-endian, 32 bits each) and its
+    place: a sequence is its pieces' ids in order of ``offset``. The places are
+    found from the lengths alone. Other columns are ignored; an empty table
+    gives an empty result.
     """
-    parts = token_pieces(docs, tokenizer_file, checksums=True)
-    return pack_pieces(write_table(parts, run_folder(docs.sparkSession, "token_pieces")))
+    numbered = token_pieces(docs, tokenizer_file).select(F.monotonically_increasing_id().alias("number"), "*")
+    parts = write_table(numbered, run_folder(docs.sparkSession, "token_pieces"))
+    places = pack_pieces(parts.select("number", "doc_id", "piece", "length")).select("number", "sequence_id", "offset")
+    return parts.join(places, "number").drop("number")
 
 
 def pack_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan of training sequences that hold every document."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Training sequences that hold every document, each piece known by the checksum of its ids."""
+    packed = pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

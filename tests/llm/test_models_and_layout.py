@@ -115,6 +115,19 @@ def test_packed_ids_equal_the_tokenizers(spark):
         assert ids.tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def test_packed_sequences_hold_the_tokens(spark):
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    texts = ["one two", None, "word " * 3000, "one two"]
+    packed = packing.pack_documents(spark.createDataFrame([(7, t) for t in texts], "doc_id long, text string"), TOKENIZER).collect()
+    sequences = {}
+    for p in sorted(packed, key=lambda p: (p.sequence_id, p.offset)):
+        own = sequences.setdefault(p.sequence_id, [])
+        assert p.offset == len(own) and p.length == len(p.ids) // 4
+        own += np.frombuffer(p.ids, "<u4").tolist()
+    whole = [i for t in texts for i in [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0]]
+    assert sorted(i for own in sequences.values() for i in own) == sorted(whole) and max(map(len, sequences.values())) <= 2048
+
+
 def test_sequences_keep_every_limit():
     lengths = np.random.default_rng(1).integers(1, 101, 500)
     sequence, offset = packing.fill_sequences(lengths, 100, documents=3, attention=6000 + 4000)
