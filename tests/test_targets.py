@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirrorlog.functions.spec import ColumnSpec, TableSpec, decode_value, encode_value
-from mirrorlog.operators.landing import land_batch
+from mirrorlog.operators.landing import land_batch, once_each
 from mirrorlog.operators.targets import exists, read_target, write_buckets, write_target
 from mirrorlog.plans import replicas
 from mirrorlog.plans.common import all_specs, spec_of
@@ -123,6 +123,15 @@ def test_landing_keeps_one_copy_on_both_sides(spark, tmp_path):
     assert sorted((r.topic, r.reason) for r in spark.read.parquet(str(tmp_path / "unrouted")).collect()) == [("heartbeat", "no_table"), ("srv.db.dbo.unknown", "not_declared")]
 
 
+def test_messages_that_came_once_stay_in_their_task(spark):
+    rows = [msg(i, "c", after={"id": i}, ts=1, src=1) for i in range(40)]
+    raw = spark.createDataFrame([*rows, rows[7], rows[7]], RAW_SCHEMA).repartition(5, "offset").cache()
+    before = {r.offset: r.at for r in raw.select("offset", F.spark_partition_id().alias("at")).collect()}
+    after = once_each(raw).select("offset", F.spark_partition_id().alias("at")).collect()
+    assert sorted(r.offset for r in after) == sorted(before)
+    assert all(r.at == before[r.offset] for r in after if r.offset != rows[7][2])
+
+
 def test_only_the_given_buckets_are_replaced(spark, tmp_path):
     path, copy = str(tmp_path / "target"), str(tmp_path / "copy")
     assert read_target(spark, path) is None
