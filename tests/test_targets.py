@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mirrorlog.functions.spec import ColumnSpec, TableSpec, decode_value, encode_value
 from mirrorlog.operators.landing import land_batch, once_each
+from mirrorlog.operators.sinks import OPEN_FILES_CONF, write_table
 from mirrorlog.operators.targets import exists, read_target, write_buckets, write_target
 from mirrorlog.plans import replicas
 from mirrorlog.plans.common import all_specs, spec_of
@@ -132,6 +133,14 @@ def test_messages_that_came_once_stay_in_their_task(spark):
     assert all(r.at == before[r.offset] for r in after if r.offset != rows[7][2])
 
 
+def test_partitioned_writes_leave_the_session_as_it_was(spark, tmp_path):
+    before = spark.conf.get(OPEN_FILES_CONF)
+    rows = [(i % 3, i) for i in range(30)]
+    written = write_table(spark.createDataFrame(rows, "part int, v int").coalesce(1), str(tmp_path / "t"), partition_by=["part"])
+    assert sorted((r.part, r.v) for r in written.collect()) == sorted(rows)
+    assert spark.conf.get(OPEN_FILES_CONF) == before
+
+
 def test_only_the_given_buckets_are_replaced(spark, tmp_path):
     path, copy = str(tmp_path / "target"), str(tmp_path / "copy")
     assert read_target(spark, path) is None
