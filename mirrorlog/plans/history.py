@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorlog.functions import wire
-from mirrorlog.functions.envelope import RAW_COLUMNS, decode_messages, distinct_messages
+from mirrorlog.functions.envelope import RAW_COLUMNS, decode_messages
 from mirrorlog.functions.order import order_fields, order_struct
 from mirrorlog.functions.spec import TableSpec, decode_value, image_columns
 from mirrorlog.operators.carry import as_of
@@ -50,32 +50,40 @@ def orders_as_placed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compact(raw: DataFrame, specs: list[TableSpec]) -> tuple[DataFrame, DataFrame]:
-    """(messages to keep, messages set aside) of a raw log.
+def compacted(raw: DataFrame, specs: list[TableSpec]) -> DataFrame:
+    """The messages of a raw log that are worth keeping, each with its ``part``:
+    ``landing``, or ``set_aside`` for broken messages and events without a key.
 
     Of a keyed table only the newest event of each row stays, also when it is a
     delete, so that an older event arriving late cannot bring the row back. Older
-    events and tombstones go; broken messages and events without a key are set
-    aside. Other topics keep every message once. Compacting again changes nothing.
+    events and tombstones go. Other topics keep every message once. All of it
+    comes from one pass over the log.
     """
     decoded = decode_messages(raw).withColumn("row_key", row_key(specs))
     keyed_table = key_names(specs).isNotNull()
-    known = F.col("is_valid") & F.col("row_key").isNotNull()
-    newest = F.max_by(F.struct(*raw.columns), order_struct("commit"))
-    events = decoded.filter(keyed_table & known).groupBy("topic", "row_key").agg(newest.alias("_m")).select("_m.*")
-    others = distinct_messages(raw.filter(~keyed_table))
-    aside = distinct_messages(decoded.filter(keyed_table & ~known & ~F.col("is_tombstone")).select(*raw.columns))
-    return events.unionByName(others), aside
+    of_row = keyed_table & F.col("is_valid") & F.col("row_key").isNotNull()
+    part = F.when(keyed_table & ~of_row, "set_aside").otherwise("landing").alias("part")
+    # What is no event of a known row stands for itself.
+    row, message = F.when(of_row, F.col("row_key")).alias("_row"), F.when(~of_row, F.struct("partition", "offset")).alias("_message")
+    newest = F.max_by(F.struct(*raw.columns), order_struct("commit")).alias("_m")
+    stays = decoded.filter(~keyed_table | of_row | ~F.col("is_tombstone"))
+    return stays.groupBy("topic", part, row, message).agg(newest).select("_m.*", "part")
+
+
+def compact(raw: DataFrame, specs: list[TableSpec]) -> tuple[DataFrame, DataFrame]:
+    """(messages to keep, messages set aside) of a raw log. Compacting again changes nothing."""
+    log = compacted(raw, specs)
+    return log.filter("part = 'landing'").drop("part"), log.filter("part = 'set_aside'").drop("part")
 
 
 def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log reduced to the newest event of each row, one folder per topic,
-    beside the old log. Rebuilding any table from it gives the same rows."""
-    folder = run_folder(spark, "compact_landing")
+    beside the old log and the messages set aside. Rebuilding any table from it
+    gives the same rows."""
     specs = list(all_specs(spark, data_dir).values())
-    kept, aside = compact(read_feed(spark, data_dir).select(*RAW_COLUMNS), specs)
-    aside.write.parquet(f"{folder}/set_aside")
-    return write_table(kept, f"{folder}/landing", partition_by=["topic"]).select(*RAW_COLUMNS)
+    log = compacted(read_feed(spark, data_dir).select(*RAW_COLUMNS), specs)
+    written = write_table(log, f"{run_folder(spark, 'compact_landing')}/log", partition_by=["part", "topic"])
+    return written.filter("part = 'landing'").select(*RAW_COLUMNS)
 
 
 # ---------------------------------------------------------------- expected results as SQL (DuckDB)

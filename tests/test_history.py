@@ -79,6 +79,12 @@ def test_compacting_keeps_every_rebuild(spark, sf0001):
             assert a.exceptAll(b).count() == b.exceptAll(a).count() == 0
 
 
+def test_compacting_parses_the_log_once(spark, sf0001):
+    log = history.compacted(read_feed(spark, sf0001), list(all_specs(spark, sf0001).values()))
+    assert log._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert {r.part for r in log.select("part").distinct().collect()} == {"landing", "set_aside"}
+
+
 def test_caller_decides_on_types(spark, sf0001):
     as_instants = assets.replicate_assets(spark, sf0001, overrides={"reading": "varchar(20)"})
     assert dict(as_instants.dtypes)["reported_at"] == "timestamp" and dict(as_instants.dtypes)["reading"] == "string"
