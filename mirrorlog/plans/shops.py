@@ -36,9 +36,12 @@ def consolidate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def current(database: str, table: str) -> DataFrame:
         spec = spec_of(spark, data_dir, database, table)
-        decoded = decoded_topic(spark, data_dir, spec)
-        set_aside(decoded).write.parquet(f"{folder}/{spec.full_name}_set_aside")
-        return apply.resync(decoded.filter("is_valid"), spec)
+        decoded = decoded_topic(spark, data_dir, spec).persist()
+        try:
+            set_aside(decoded).write.parquet(f"{folder}/{spec.full_name}_set_aside")
+            return write_table(apply.resync(decoded.filter("is_valid"), spec), f"{folder}/{spec.full_name}")
+        finally:
+            decoded.unpersist()
 
     shops = {d: (current(d, "orders"), current(d, "customers")) for d in ("shopdb", "shopdb_eu")}
     shops["shopdb_apac"] = (read_table(spark, data_dir, "src_orders"), read_table(spark, data_dir, "src_customers"))
