@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mirrorlog.functions.envelope import decode_messages
 from mirrorlog.operators import apply
-from mirrorlog.operators.carry import as_of, last_before
+from mirrorlog.operators.carry import as_of, greatest_before, last_before
 from mirrorlog.operators.history import row_versions
 from mirrorlog.plans import assets, history
 from mirrorlog.plans.common import all_specs, events_of
@@ -44,6 +44,18 @@ def test_last_before_equals_a_plain_loop(spark):
     assert {r.at: r.before for r in last_before(df, ["key"], ["at"], F.col("value"), "before").collect()} == want
 
 
+def test_greatest_before_equals_a_plain_loop(spark):
+    """One key holds most rows, so that it spans several parts."""
+    rng = random.Random(4)
+    rows = [(rng.choice(["hot"] * 8 + ["b", None]), i, rng.choice([None, (i + rng.randint(-40, 0), None), (i, "x")])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "key string, at int, place struct<n: int, lsn: string>")
+    greatest, want = {}, {}
+    for key, at, place in rows:
+        want[at] = greatest.get(key)
+        greatest[key] = max(filter(None, (greatest.get(key), place)), key=lambda p: (p[0], p[1] or ""), default=None)
+    assert {r.at: r.before and tuple(r.before) for r in greatest_before(df, ["key"], ["at"], "place", "before").collect()} == want
+
+
 def test_as_of_takes_the_newest_row_at_or_before(spark):
     prices = spark.createDataFrame([("x", 10, 1, "old"), ("x", 10, 2, "new"), ("x", 30, 1, None), ("y", 5, 1, "y"), (None, 1, 1, "no")], "item string, t int, n int, price string")
     sales = spark.createDataFrame([(1, "x", 9), (2, "x", 10), (3, "x", 29), (4, "x", 30), (5, "z", 9), (6, None, 9), (7, "y", None), (2, "x", 10)], "id int, item string, t int")
