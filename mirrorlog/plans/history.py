@@ -13,7 +13,7 @@ from mirrorlog.operators.carry import as_of
 from mirrorlog.operators.history import row_versions
 from mirrorlog.operators.keys import key_names, row_key
 from mirrorlog.operators.sinks import run_folder, write_table
-from mirrorlog.plans.common import COMMIT_ORDER_SQL, VALID_EVENTS_SQL, all_specs, spec_of, table_events
+from mirrorlog.plans.common import COMMIT_ORDER_SQL, VALID_EVENTS_SQL, all_specs, decoded_tables, spec_of, table_events
 from mirrorlog.sources.feed import read_feed
 
 
@@ -23,10 +23,9 @@ def customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_versions(table_events(spark, data_dir, spec, distinct=False), spec)
 
 
-def _versions_for_lookup(spark: SparkSession, data_dir: str, table: str, column: str) -> DataFrame:
-    """Events of a shopdb table as (key, time, position, value), the value null for deletes."""
-    spec = spec_of(spark, data_dir, "shopdb", table)
-    events = table_events(spark, data_dir, spec, distinct=False)
+def _versions_for_lookup(log: DataFrame, spec: TableSpec, column: str) -> DataFrame:
+    """Events of a table as (key, time, position, value), the value null for deletes."""
+    events = log.filter(F.col("topic") == spec.topic)
     value = decode_value(F.col("after")[column], spec.column(column))
     return events.select(*image_columns(spec)[:1], *order_fields("commit"), value.alias(column))
 
@@ -34,15 +33,17 @@ def _versions_for_lookup(spark: SparkSession, data_dir: str, table: str, column:
 def orders_as_placed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shopdb order placed during capture, with its customer's email and its
     product's name as they stood when it was placed."""
-    spec = spec_of(spark, data_dir, "shopdb", "orders")
-    created = table_events(spark, data_dir, spec, distinct=False).filter("op = 'c'")
+    specs = {t: spec_of(spark, data_dir, "shopdb", t) for t in ("orders", "customers", "products")}
+    log = decoded_tables(spark, data_dir, list(specs.values()), "orders_as_placed")
+    spec = specs["orders"]
+    created = log.filter((F.col("topic") == spec.topic) & (F.col("op") == "c"))
     columns = [decode_value(F.col("after")[c], spec.column(c)).alias(c) for c in ("id", "purchaser", "product_id", "quantity")]
     typed = created.select(*columns, *order_fields("commit")).filter(F.col("id").isNotNull())
     first = F.min_by(F.struct("source_ts_ms", "purchaser", "product_id", "quantity"), order_struct("commit"))
     orders = typed.groupBy("id").agg(first.alias("_o")).select("id", "_o.*")
     position = list(order_fields("commit")[1:])
     for table, key, column, name in (("customers", "purchaser", "email", "_customer"), ("products", "product_id", "name", "_product")):
-        versions = _versions_for_lookup(spark, data_dir, table, column).withColumnRenamed("id", key)
+        versions = _versions_for_lookup(log, specs[table], column).withColumnRenamed("id", key)
         orders = as_of(orders, versions, key, "source_ts_ms", position, [column], name)
     return orders.select(
         "id", wire.instant_from_millis("source_ts_ms").alias("placed_at"), "purchaser", F.col("_customer.email").alias("email"),

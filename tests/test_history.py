@@ -13,7 +13,7 @@ from mirrorlog.operators import apply
 from mirrorlog.operators.carry import as_of, greatest_before, last_before
 from mirrorlog.operators.history import row_versions
 from mirrorlog.plans import assets, history
-from mirrorlog.plans.common import all_specs, events_of
+from mirrorlog.plans.common import all_specs, decoded_tables, events_of
 from mirrorlog.sources.feed import RAW_SCHEMA, read_feed
 from tests.conftest import assert_same_rows, duck
 from tests.test_merge_edges import SPEC, msg
@@ -65,6 +65,17 @@ def test_as_of_takes_the_newest_row_at_or_before(spark):
     ]
 
 
+def test_tables_are_decoded_together_by_topic(spark, tmp_path):
+    """Copies stay, other topics and broken messages go, and a feed without any valid event gives no rows."""
+    rows = [msg(1, "c", after={"id": 1}), msg(1, "c", after={"id": 1}), msg(2, "d", before={"id": 1})]
+    broken = (*rows[0][:5], "{")
+    other = ("another.db.dbo.table", *rows[0][1:])
+    for name, feed, want in (("some", [*rows, broken, other], [(1, "c", None, "1"), (1, "c", None, "1"), (2, "d", "1", None)]), ("none", [broken], [])):
+        spark.createDataFrame(feed, RAW_SCHEMA).write.parquet(f"{tmp_path}/{name}/feed_messages.parquet")
+        events = decoded_tables(spark, f"{tmp_path}/{name}", [SPEC], "decoded").select("offset", "op", "before.id", F.col("after.id").alias("new"))
+        assert sorted(map(tuple, events.collect()), key=str) == want
+
+
 def test_versions_of_made_up_rows(spark):
     ann, bob = {"id": 1, "name": "ann", "score": 5}, {"id": 1, "name": "bob", "score": None}
     rows = [
