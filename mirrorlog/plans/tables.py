@@ -14,8 +14,8 @@ from mirrorlog.operators.landing import land_batch, read_landing
 from mirrorlog.operators.schemas import evolve_spec
 from mirrorlog.operators.sinks import run_folder, target_folder
 from mirrorlog.operators.targets import write_target
-from mirrorlog.plans.common import CAPTURE_ORDER_SQL, COMMIT_ORDER_SQL, VALID_EVENTS_SQL, all_specs, catalog, raw_messages
-from mirrorlog.plans.replicas import decode_for_merge, decoded_topic, set_aside
+from mirrorlog.plans.common import CAPTURE_ORDER_SQL, COMMIT_ORDER_SQL, VALID_EVENTS_SQL, all_specs, catalog, decoded_tables, raw_messages
+from mirrorlog.plans.replicas import decode_for_merge, set_aside
 from mirrorlog.sources.feed import read_feed
 
 SUMMARY_SCHEMA = "database string, schema_name string, table_name string, status string, rows bigint, key_sum bigint"
@@ -55,15 +55,12 @@ def resync_all(spark: SparkSession, data_dir: str) -> DataFrame:
     overwriting one target per table (named by database, schema and table).
     Tables without a declared key are rejected with status ``no_key``."""
     specs = captured_specs(spark, data_dir, all_specs(spark, data_dir))
+    log = decoded_tables(spark, data_dir, [s for s in specs if s.keys], "resync_all")
 
     def rebuild(spec: TableSpec) -> DataFrame | None:
-        decoded = decoded_topic(spark, data_dir, spec).persist()
-        try:
-            events = decoded.filter(F.col("is_valid"))
-            spec = evolve_spec(spec, raw_messages(spark, data_dir, spec.topic), events)
-            return write_target(apply.resync(events, spec), target_folder(spark, spec.full_name))
-        finally:
-            decoded.unpersist()
+        events = log.filter(F.col("topic") == spec.topic)
+        spec = evolve_spec(spec, raw_messages(spark, data_dir, spec.topic), events)
+        return write_target(apply.resync(events, spec), target_folder(spark, spec.full_name))
 
     return summarize(spark, specs, rebuild)
 
