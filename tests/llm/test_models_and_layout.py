@@ -196,6 +196,13 @@ def test_masking_keeps_columns_of_any_name(spark, sf001):
     assert sorted(map(tuple, corpus_pipeline.mask_secrets(spark, docs, sf001).collect()), key=str) == [(1, "[secret]", "mine", 5), (None, "clean", None, 6)]
 
 
+def test_numbered_documents_are_packed_tightly(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    numbered = corpus_pipeline.number_rows(spark, docs)
+    assert numbered.select("row").distinct().count() == docs.count()
+    assert all(f.endswith(".zstd.parquet") for f in numbered.inputFiles())
+
+
 def test_leaks_are_dropped_by_row(spark, tmp_path):
     item = " ".join(f"word{i}" for i in range(40))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
