@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from mirrorlog.functions import wire
-from mirrorlog.functions.envelope import decode_messages
+from mirrorlog.functions.envelope import decode_messages, usual_openings
 from mirrorlog.operators.sequence import ordered_scan
 from mirrorlog.plans import streams
 
@@ -44,3 +44,23 @@ def test_streams_follow_a_folder_given_as_a_uri(spark, sf0001, tmp_path):
     by_uri, by_path = streams.run_replica_guarded(spark, tmp_path.as_uri()), streams.run_replica_guarded(spark, sf0001)
     assert by_path.count() > 0
     assert by_uri.exceptAll(by_path).count() == by_path.exceptAll(by_uri).count() == 0
+
+
+def test_messages_decode_alike_without_their_usual_schema_text(spark):
+    # Made-up messages of one table: as usual, of another schema version, and broken in several places.
+    usual = '{"schema":{"type":"struct","fields":[{"field":"é"}]},"payload":'
+    row = '{"before":null,"after":{"id":7,"name":"ü \\"x\\""},"source":{"db":"d","ts_ms":5},"op":"c","ts_ms":9}'
+    contents = [
+        usual + row + "}", usual.replace("é", "e") + row + "}", usual.replace("]", "") + row + "}", usual + row, usual + row + "} x",
+        usual + "null}", usual + row.replace('"after":{"id":7,', '"after":{"id":null,') + "}", "{" + usual[10:], None,
+    ]
+    raw = spark.createDataFrame([("t", 0, n, text) for n, text in enumerate(contents)], "topic string, partition int, offset bigint, record_content string")
+    openings = usual_openings(raw.coalesce(1))
+    assert openings == {"t": usual}
+    whole = {r.offset: r.asDict() for r in decode_messages(raw).collect()}
+    assert [n for n in whole if whole[n]["is_valid"]] == [0, 1, 6]
+    assert {r.offset: r.asDict() for r in decode_messages(raw, openings).collect()} == whole
+    keys_only = {r.offset: r.asDict() for r in decode_messages(raw, openings, image_fields=["id"]).collect()}
+    assert keys_only == {n: r | {"after": r["after"] and {"id": r["after"]["id"]}} for n, r in whole.items()}
+    images = {r.offset: (r.before, r.after) for r in decode_messages(raw, openings, image_fields=()).collect()}
+    assert images == {n: (None, None if r["after"] is None else {}) for n, r in whole.items()}
