@@ -16,7 +16,7 @@ from mirrorlog.operators.carry import last_before
 from mirrorlog.operators.keys import row_key
 from mirrorlog.operators.sinks import run_folder, write_table
 from mirrorlog.operators.targets import exists, read_target
-from mirrorlog.plans.common import COMMIT_ORDER_SQL, VALID_EVENTS_SQL, all_specs, raw_messages, spec_of, table_events
+from mirrorlog.plans.common import COMMIT_ORDER_SQL, VALID_EVENTS_SQL, all_events, all_specs, raw_messages, spec_of, table_events
 from mirrorlog.plans.replicas import decode_for_merge, decoded_topic, publish, set_aside
 from mirrorlog.sources.feed import after_positions, end_positions, read_feed, read_table, stream_feed
 from mirrorlog.streaming import replica
@@ -148,7 +148,7 @@ def lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         fields = F.array_sort(F.filter(F.map_entries(image), lambda e: e["value"].isNotNull()))
         return F.md5(F.coalesce(F.to_json(fields), F.lit("[]")))
 
-    events = decode_messages(read_feed(spark, data_dir)).filter("is_valid").withColumn("row_key", row_key(specs)[0]).filter("row_key is not null")
+    events = all_events(spark, data_dir, distinct=False).withColumn("row_key", row_key(specs)[0]).filter("row_key is not null")
     narrow = events.select("topic", "row_key", *position, "offset", "op", digest("before").alias("old"), digest("after").alias("new"))
     newest = narrow.groupBy("topic", "row_key", *position).agg(F.max_by(F.struct("op", "old", "new"), "offset").alias("_e")).select("topic", "row_key", *position, "_e.*")
     pairs = last_before(newest, ["topic", "row_key"], position, F.struct("op", "new", "commit_lsn"), "earlier").filter("earlier is not null")
