@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorlog.functions.envelope import CHANGE_ID, CHANGE_OPS, decode_messages, distinct_messages, times_in_micros
+from mirrorlog.functions.envelope import CHANGE_ID, CHANGE_OPS, decode_messages, distinct_messages, times_in_micros, usual_openings
 from mirrorlog.functions.order import order_fields, order_struct
 from mirrorlog.functions.spec import TableSpec, image_columns
 from mirrorlog.operators import apply
@@ -48,7 +48,8 @@ def replica_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per captured table, the newest commit position in its target against the
     newest on the feed, with the delay between them and the events still to apply."""
     journal = read_table(spark, data_dir, JOURNAL)
-    events = decode_messages(both_feeds(spark, data_dir)).filter("is_valid")
+    raw = both_feeds(spark, data_dir)
+    events = decode_messages(raw, usual_openings(raw), image_fields=()).filter("is_valid")
     narrow = distinct_messages(events.select("topic", "partition", "offset", "create_time", "commit_lsn", "source_ts_ms"))
     applied = F.col("batch_id").isNotNull()
     reached = journalled(narrow, journal).groupBy("topic").agg(
@@ -70,7 +71,8 @@ def transaction_atomicity(spark: SparkSession, data_dir: str) -> DataFrame:
     micro-batch, or only in part. Copies of a change count once, in the first
     batch that applied any of them."""
     journal = read_table(spark, data_dir, JOURNAL)
-    changes = decode_messages(both_feeds(spark, data_dir)).filter(
+    raw = both_feeds(spark, data_dir)
+    changes = decode_messages(raw, usual_openings(raw), image_fields=()).filter(
         F.col("is_valid") & F.col("op").isin(*CHANGE_OPS) & F.col("db").isNotNull() & F.col("commit_lsn").isNotNull()
     )
     placed = journalled(changes.select("topic", "create_time", *CHANGE_ID), journal)
