@@ -20,23 +20,27 @@ from mirrorlog.operators.targets import write_target
 from mirrorlog.streaming.landing import MESSAGE_ID, trigger_options
 
 
-def minute_lags(raw: DataFrame) -> DataFrame:
+def minute_lags(raw: DataFrame, openings: dict[str, str] | None = None) -> DataFrame:
     """Per (database, table, minute): change events and the largest delay."""
-    ev = decode_messages(raw).filter(F.col("is_valid") & F.col("op").isin(*CHANGE_OPS) & F.col("ts_ms").isNotNull())
+    ev = decode_messages(raw, openings, image_fields=()).filter(F.col("is_valid") & F.col("op").isin(*CHANGE_OPS) & F.col("ts_ms").isNotNull())
     ev = ev.select(*MESSAGE_ID, "db", "table_name", "ts_ms", "source_ts_ms").dropDuplicates(MESSAGE_ID)
     return ev.groupBy(
         F.col("db").alias("database"), "table_name", wire.truncate_millis("ts_ms", 60_000).alias("minute")
     ).agg(F.count("*").alias("n_events"), F.max(F.col("ts_ms") - F.col("source_ts_ms")).alias("max_lag_ms"))
 
 
-def lag_monitor(raw: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Start the monitor; it keeps its table under ``path``."""
+def lag_monitor(raw: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
+                openings: dict[str, str] | None = None) -> StreamingQuery:
+    """Start the monitor; it keeps its table under ``path``.
+
+    ``openings``, from messages that have arrived before, save parsing time (see ``decode_messages``).
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_target(batch, path)
 
     return (
-        minute_lags(raw).writeStream.outputMode("complete")
+        minute_lags(raw, openings).writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
         .trigger(**trigger_options(trigger))
